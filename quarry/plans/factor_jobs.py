@@ -13,7 +13,7 @@ from quarry.sources.rating_files import file_cells, read_ratings
 from quarry.sources.sinks import write_rmse_trace
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines_in_order
-from quarry.session import work_path
+from quarry.session import completed_attempt, work_path
 
 # Events are ordered by when they were given, then ingested, then by id.
 RATING_ORDER = ["rated_at", "ingested_at", "rating_id"]
@@ -118,25 +118,6 @@ def ratings_factor_job(
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    """A finished attempt under ``folder``: one whose trace carries its commit marker."""
-    path, fs = _fs(spark, folder)
-    if not fs.exists(path):
-        return None
-    for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
-        attempt = status.getPath().toString()
-        marker, _ = _fs(spark, f"{attempt}/trace/_SUCCESS")
-        if fs.exists(marker):
-            return attempt
-    return None
-
-
 class StopRequested(Exception):
     """Raised by a progress callback to stop a fit between iterations."""
 
@@ -164,11 +145,11 @@ def als_resumable(
         return f"{state_dir}/iter={i:06d}"
 
     done = 0
-    while done < iterations and _complete_attempt(spark, folder(done + 1)):
+    while done < iterations and completed_attempt(spark, folder(done + 1)):
         done += 1
     start = None
     if done > 0:
-        last = _complete_attempt(spark, folder(done))
+        last = completed_attempt(spark, folder(done))
         start = (done, spark.read.parquet(f"{last}/p"), spark.read.parquet(f"{last}/q"))
 
     def save(i, p, q, rmse):
@@ -183,7 +164,7 @@ def als_resumable(
 
     if done < iterations:
         fz.als_ones(cells, n_rows, n_cols, rank, iterations, reg, on_iteration=save, start=start)
-    paths = [f"{_complete_attempt(spark, folder(i))}/trace" for i in range(1, iterations + 1)]
+    paths = [f"{completed_attempt(spark, folder(i))}/trace" for i in range(1, iterations + 1)]
     return spark.read.parquet(*paths)
 
 
@@ -243,3 +224,11 @@ def uv_trace_job(
     trace = fz.uv_factorize(cells, n_rows, n_cols, rank, iterations).trace_frame(spark)
     write_rmse_trace(trace.where(F.col("rmse").isNotNull()), work_path(spark, "uv_trace"))
     return trace
+
+
+def merge_rating_cells_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the rating files one by one, in file name order, into a stored cell table."""
+    from quarry.streaming.merges import merge_rating_files
+
+    store = store or work_path(spark, "rating_cell_store")
+    return merge_rating_files(spark, read_table(spark, data_dir, "rating_text"), store)

@@ -181,3 +181,11 @@ def write_itemsets_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S)
     path = work_path(spark, "itemsets_text")
     write_itemsets(frequent_itemsets_job(spark, data_dir, s), path)
     return read_lines_in_order(spark, path)
+
+
+def item_support_merge_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Keep per-product receipt counts current by merging daily batches of arriving lines."""
+    from quarry.streaming.merges import merge_daily_receipt_batches
+
+    store = store or work_path(spark, "item_support_store")
+    return merge_daily_receipt_batches(spark, _lines(spark, data_dir), store)

@@ -49,3 +49,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = work_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def completed_attempt(spark: SparkSession, folder: str, marker: str = "trace") -> str | None:
+    """The first attempt folder under ``folder`` whose ``marker`` table has a commit marker.
+
+    Jobs that save progress write every attempt to a new folder and the marker table last, so
+    an attempt cut short is never mistaken for a finished one and nothing has to be deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
+        attempt = status.getPath().toString()
+        if path_exists(spark, f"{attempt}/{marker}/_SUCCESS"):
+            return attempt
+    return None
