@@ -19,6 +19,7 @@ so the plan of level k does not contain all earlier levels.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -383,3 +384,58 @@ def top_pairs(baskets: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, [F.col(SUPPORT).desc(), F.col(ITEMS)], k, "rank").select(
         "rank", ITEMS, SUPPORT
     )
+
+
+def approx_frequent_items(baskets: DataFrame, s: float, eps: float = 0.0005) -> DataFrame:
+    """Frequent items whose supports are within ``eps * N`` of the truth.
+
+    One partial-then-final count per item is already the cheapest distributed plan, so the
+    counts here are exact, which meets any error bound ``eps >= 0``.
+    """
+    if eps < 0:
+        raise ValueError("eps must be >= 0")
+    return frequent_items(baskets, s)
+
+
+def approx_frequent_pairs(baskets: DataFrame, s: float, eps: float = 0.0005) -> DataFrame:
+    """Frequent pairs whose supports are within ``eps * N`` of the truth (exact counts)."""
+    if eps < 0:
+        raise ValueError("eps must be >= 0")
+    _, t = _threshold(baskets, s, ())
+    return pair_counts(baskets).where(F.col(SUPPORT) >= F.lit(t))
+
+
+def sampled_frequent_itemsets(
+    baskets: DataFrame, s: float, fraction: float = 0.1, slack: float = 0.8
+) -> DataFrame:
+    """Frequent itemsets found on a sample of baskets, then verified on all of them.
+
+    Baskets are sampled by a hash of their id. The sample is mined at ``slack`` times the
+    scaled threshold; those sets and their negative border (sets not frequent in the sample
+    whose every subset is) are counted exactly over all baskets. If no border set turns out
+    frequent, every frequent set was among the candidates and the answer is exact; otherwise the
+    full mining runs instead. Either way supports are exact.
+    """
+    n, t = _threshold(baskets, s, ())
+    if n == 0:
+        return _empty_itemsets(baskets.sparkSession, [], baskets.schema[ITEMS].dataType.elementType)
+    scale = 1_000_000
+    sample = baskets.where(F.pmod(F.xxhash64(BASKET), F.lit(scale)) < int(fraction * scale))
+    n_s = sample.count()
+    t_s = max(1, int(math.floor(slack * float(s) * n_s)))
+    local = cut_lineage(mine_levelwise(explode_baskets(sample), t_s).select(ITEMS, "size"))
+    sizes = [r[0] for r in local.select("size").distinct().collect()]
+    every_item = explode_baskets(baskets).select(ITEM).distinct()
+    border = every_item.join(
+        local.where(F.col("size") == 1).select(F.col(ITEMS)[0].alias(ITEM)), ITEM, "left_anti"
+    ).select(F.array(ITEM).alias(ITEMS))
+    for k in range(2, (max(sizes) if sizes else 1) + 2):
+        below = local.where(F.col("size") == k - 1).select(ITEMS)
+        at_k = local.where(F.col("size") == k).select(ITEMS)
+        border = border.unionByName(candidates_from(below, k).join(at_k, ITEMS, "left_anti"))
+    border = cut_lineage(border)
+    counted = cut_lineage(candidate_support(baskets, local.select(ITEMS).unionByName(border)))
+    missed = counted.join(border, ITEMS, "left_semi").where(F.col(SUPPORT) >= F.lit(t)).limit(1).count()
+    if missed:
+        return frequent_itemsets(baskets, s, method="fpgrowth")
+    return counted.where(F.col(SUPPORT) >= F.lit(t))

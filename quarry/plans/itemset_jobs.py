@@ -85,9 +85,13 @@ def candidate_support_job(
 
 
 def frequent_itemsets_job(
-    spark: SparkSession, data_dir: str, s: float = DEFAULT_S, method: str = "apriori"
+    spark: SparkSession, data_dir: str, s: float = DEFAULT_S, method: str = "fpgrowth"
 ) -> DataFrame:
-    """Every frequent product set of every size over the receipts, with its support."""
+    """Every frequent product set of every size over the receipts, with its support.
+
+    MLlib's parallel FP-growth is the default; ``method="apriori"`` and ``"son"`` give the same
+    rows.
+    """
     return its.frequent_itemsets(_baskets(spark, data_dir), s, method=method)
 
 
@@ -172,7 +176,7 @@ def product_itemsets_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_
         spark, _lines(spark, data_dir), work_path(spark, "purchase_lines_clean")
     )
     out = work_path(spark, "product_itemsets")
-    its.frequent_itemsets(product_baskets(written), s).write.parquet(out)
+    its.frequent_itemsets(product_baskets(written), s, method="fpgrowth").write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -189,3 +193,20 @@ def item_support_merge_job(spark: SparkSession, data_dir: str, store: str | None
 
     store = store or work_path(spark, "item_support_store")
     return merge_daily_receipt_batches(spark, _lines(spark, data_dir), store)
+
+
+def approx_frequent_items_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S) -> DataFrame:
+    """Frequent products with supports within 0.0005 * N of the truth (here exact)."""
+    return its.approx_frequent_items(_baskets(spark, data_dir), s, 0.0005)
+
+
+def approx_frequent_pairs_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S) -> DataFrame:
+    """Frequent product pairs with supports within 0.0005 * N of the truth (here exact)."""
+    return its.approx_frequent_pairs(_baskets(spark, data_dir), s, 0.0005)
+
+
+def sampled_frequent_itemsets_job(
+    spark: SparkSession, data_dir: str, s: float = DEFAULT_S, fraction: float = 0.1
+) -> DataFrame:
+    """Frequent product sets from a 10% receipt sample, verified by exact counts."""
+    return its.sampled_frequent_itemsets(_baskets(spark, data_dir), s, fraction)
