@@ -21,28 +21,18 @@ def _version(store: str, key: str) -> str:
     return f"{store}/v={key}"
 
 
-def _committed(spark: SparkSession, store: str, keys: list[str], marker: str) -> list[str]:
-    out = []
-    for key in keys:
-        attempt = completed_attempt(spark, _version(store, key), marker)
-        if attempt:
-            out.append(attempt)
-    return out
-
-
 def merge_receipt_batch(
-    spark: SparkSession, store: str, lines: DataFrame, key: str, earlier: list[str]
+    spark: SparkSession, store: str, lines: DataFrame, key: str, prior: list[str]
 ) -> str:
     """Merge one batch of receipt lines into the per-product receipt counts.
 
-    ``earlier`` are the keys of batches applied before, in order. New (receipt, product) pairs
-    are those not stored by an earlier batch; each adds one to its product's support. Returns
-    the folder of the committed version.
+    ``prior`` are the committed version folders of the batches applied before, in order. New
+    (receipt, product) pairs are those not stored by an earlier batch; each adds one to its
+    product's support. Returns the folder of the committed version.
     """
     done = completed_attempt(spark, _version(store, key), "support")
     if done:
         return done
-    prior = _committed(spark, store, earlier, "support")
     pairs = lines.where(F.col("product_id").isNotNull()).select("receipt_id", "product_id").distinct()
     if prior:
         stored = spark.read.parquet(*[f"{a}/pairs" for a in prior])
@@ -72,25 +62,28 @@ def merge_daily_receipt_batches(spark: SparkSession, lines: DataFrame, store: st
     )
     keyed = lines.withColumn("_day", day)
     days = sorted(r[0] for r in keyed.select("_day").distinct().collect())
-    last = None
-    for i, d in enumerate(days):
-        last = merge_receipt_batch(spark, store, keyed.where(F.col("_day") == d).drop("_day"), d, days[:i])
+    committed: list[str] = []
+    for d in days:
+        committed.append(
+            merge_receipt_batch(spark, store, keyed.where(F.col("_day") == d).drop("_day"), d, committed)
+        )
+    last = committed[-1] if committed else None
     if last is None:
         return spark.createDataFrame([], "product_id bigint, support bigint")
     return spark.read.parquet(f"{last}/support")
 
 
 def merge_rating_file(
-    spark: SparkSession, store: str, lines: DataFrame, key: str, earlier: list[str]
+    spark: SparkSession, store: str, lines: DataFrame, key: str, prior: list[str]
 ) -> str:
     """Upsert one rating file into the cell table; within the file the higher line wins.
 
+    ``prior`` are the committed version folders of the files applied before, in order.
     Rejected lines are kept in the version's ``quarantine`` table and change nothing.
     """
     done = completed_attempt(spark, _version(store, key), "cells")
     if done:
         return done
-    prior = _committed(spark, store, earlier, "cells")
     judged = judge_rating_lines(lines)
     attempt = f"{_version(store, key)}/attempt-{uuid.uuid4().hex[:12]}"
     judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.parquet(
@@ -110,9 +103,12 @@ def merge_rating_file(
 def merge_rating_files(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Apply every rating file as one batch, in file name order; return the current cells."""
     files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    last = None
-    for i, f in enumerate(files):
-        last = merge_rating_file(spark, store, lines.where(F.col("file_name") == f), f.replace("/", "_"), [x.replace("/", "_") for x in files[:i]])
+    committed: list[str] = []
+    for f in files:
+        committed.append(
+            merge_rating_file(spark, store, lines.where(F.col("file_name") == f), f.replace("/", "_"), committed)
+        )
+    last = committed[-1] if committed else None
     if last is None:
         return spark.createDataFrame([], "row_id bigint, col_id bigint, value double, file_name string, line_no bigint")
     return spark.read.parquet(f"{last}/cells")
