@@ -92,13 +92,13 @@ class CrossParser:
         for text in references:
             codes = self.encode(text)
             states = suffix_automaton(codes.tolist())
-            # An entry holds the next state's row, doubled, plus 1 where a phrase ends. Where a
-            # match can't go on, the next phrase begins with the same character.
+            # An entry holds the next state's row, doubled, plus 1 where a phrase begins: at state
+            # 0, and where a match can't go on with this character.
             restart = np.full(width, 2 * offset + 1, np.int32)
             for code, state in states[0].items():
                 restart[code] = 2 * (offset + state * width) + 1
             table = np.tile(restart, (len(states), 1))
-            for state, steps in enumerate(states):
+            for state, steps in enumerate(states[1:], 1):
                 for code, target in steps.items():
                     table[state, code] = 2 * (offset + target * width)
             tables.append(table.ravel())
@@ -126,13 +126,13 @@ class CrossParser:
         for column, (_, piece) in enumerate(pieces):
             grid[: len(piece), column] = piece
         row = np.repeat(np.array(self.starts, np.int64)[:, None], len(pieces), axis=1)
-        ended = np.ones(row.shape, np.int64)  # the last phrase ends with its piece
+        begun = np.zeros(row.shape, np.int64)
         live = np.searchsorted(-sizes, -np.arange(len(grid)), side="left")
         for codes, n in zip(grid, live.tolist()):
             entry = self.table[row[:, :n] + codes[:n]]
-            ended[:, :n] += entry & 1
+            begun[:, :n] += entry & 1
             row[:, :n] = entry >> 1
-        return np.stack([np.bincount(owner, e, len(texts)) for e in ended]) if len(ended) else ended
+        return np.stack([np.bincount(owner, b, len(texts)) for b in begun])
 
 
 @lru_cache(maxsize=1)

@@ -128,8 +128,8 @@ def main_text(html: str | None) -> str:
     # A marked article is one at any length. Otherwise the fullest lines always qualify.
     surge = 0 if marked else min(SURGE, max(sums, default=0) - 1)
     kept, within = [], False
-    for (text, _, inside), total in zip(lines, sums):
-        within = total > 0 if within else total > surge
+    for (text, _, inside), length, total in zip(lines, lengths, sums):
+        within = total > 0 if within else total > surge and length > 0
         if text and within and (inside or not marked):
             kept.append(text)
     return "\n".join(kept)
