@@ -184,4 +184,5 @@ def identify_language(text: Column, references: list[tuple[str, str]], together:
                 all_.extend(some)
             yield pd.DataFrame({"lang": found[0], "score": found[1]})
 
-    return judge(text)
+    # Else a filter on the result would judge every text a second time.
+    return judge.asNondeterministic()(text)
