@@ -18,9 +18,8 @@ from __future__ import annotations
 
 import itertools
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import sq_distance
@@ -28,11 +27,6 @@ from quarry.operators.graph import connected_components
 from quarry.operators.ordering import with_positions
 from quarry.session import cut_lineage
 
-# Largest number of representatives that is compiled into the labelling expression unrolled.
-_UNROLL_REPS = 64
-# Largest number of representatives held in one literal array.
-_MAX_LITERAL_REPS = 200_000
-
 
 def distinct_points(points: DataFrame) -> DataFrame:
     """One row per distinct coordinate vector, keeping the smallest ``point_id``."""
@@ -216,9 +210,9 @@ def cut_tree(points: DataFrame, tree: DataFrame, k: int) -> DataFrame:
 def number_clusters(labelled: DataFrame, label: str) -> DataFrame:
     """Renumber clusters 0, 1, ... by their lexicographically smallest point."""
     firsts = labelled.groupBy(label).agg(F.min("coords").alias("_first"))
-    # One row per cluster, so this window stays small.
-    numbered = firsts.select(
-        label, (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("cluster_id")
+    # Far outliers can each be a cluster, so their number may grow with the points.
+    numbered = with_positions(firsts, [F.col("_first")], "_pos").select(
+        label, (F.col("_pos") - 1).cast("int").alias("cluster_id")
     )
     return labelled.join(numbered, label).drop(label)
 
@@ -261,13 +255,53 @@ def pairs_within(points: DataFrame, r: float, dim: int) -> DataFrame:
 
 
 def linkage_cut(points: DataFrame, d: float, dim: int) -> DataFrame:
-    """Clusters of the graph linking rows at most ``d`` apart, numbered by smallest point."""
-    distinct = cut_lineage(distinct_points(points))
-    edges = pairs_within(distinct, d, dim).select(
-        F.col("left_id").alias("src"), F.col("right_id").alias("dst")
+    """Clusters of the graph linking rows at most ``d`` apart, numbered by smallest point.
+
+    Points are gathered in cells whose diagonal is ``d``, so those of one cell are all linked and
+    cells are the vertices of the graph. The boxes around two cells' points mostly tell whether
+    the cells link; points are compared only where the boxes leave it open.
+    """
+    side = float(d) / math.sqrt(dim) * (1 - 1e-12)
+    reach = range(-math.ceil(math.sqrt(dim)), math.ceil(math.sqrt(dim)) + 1)
+    distinct = cut_lineage(
+        distinct_points(points).withColumn("cell", F.array(*_cells(F.col("coords"), F.lit(side), dim)))
+    )
+    axes = range(dim)
+    boxes = cut_lineage(
+        distinct.groupBy("cell").agg(
+            F.min("point_id").alias("id"),
+            F.array(*[F.min(F.col("coords")[i]) for i in axes]).alias("low"),
+            F.array(*[F.max(F.col("coords")[i]) for i in axes]).alias("high"),
+        )
+    )
+    ahead = [o for o in itertools.product(reach, repeat=dim) if o > (0,) * dim]
+    offsets = F.array(*[F.array(*[F.lit(o) for o in offset]) for offset in ahead])
+    near = boxes.select("id", "cell", "low", "high", F.explode(offsets).alias("o")).select(
+        "id", F.col("cell").alias("home"), "low", "high", F.zip_with("cell", "o", lambda c, o: c + o).alias("cell")
     )
-    comps = connected_components(distinct.select(F.col("point_id").alias("id")), edges)
-    labelled = distinct.join(comps.select(F.col("id").alias("point_id"), "component"), "point_id")
+    other = boxes.select("cell", F.col("id").alias("other"), F.col("low").alias("olow"), F.col("high").alias("ohigh"))
+    gaps = [F.greatest(F.lit(0.0), F.col("olow")[i] - F.col("high")[i], F.col("low")[i] - F.col("ohigh")[i]) for i in axes]
+    spans = [F.greatest(F.col("ohigh")[i] - F.col("low")[i], F.col("high")[i] - F.col("olow")[i]) for i in axes]
+    limit = float(d) * float(d)
+    pairs = cut_lineage(
+        near.join(other, "cell")
+        .withColumns({"least": sum(g * g for g in gaps), "most": sum(s * s for s in spans)})
+        .where(F.col("least") <= limit)
+        .select("id", "home", "other", "cell", (F.col("most") <= limit).alias("sure"))
+    )
+    left = distinct.select(F.col("cell").alias("home"), "coords")
+    right = distinct.select("cell", F.col("coords").alias("ocoords"))
+    compared = (
+        pairs.where("not sure")
+        .join(left, "home")
+        .join(right, "cell")
+        .where(sq_distance("coords", "ocoords", dim) <= limit)
+        .select("id", "other")
+        .distinct()
+    )
+    edges = pairs.where("sure").select("id", "other").unionByName(compared)
+    comps = connected_components(boxes.select("id"), edges.select(F.col("id").alias("src"), F.col("other").alias("dst")))
+    labelled = distinct.join(boxes.select("cell", "id"), "cell").join(comps, "id").select("coords", "component")
     clusters = number_clusters(labelled, "component")
     return points.select("point_id", "coords").join(
         clusters.select("coords", F.col("cluster_id").cast("bigint").alias("cluster_id")), "coords"
@@ -325,8 +359,8 @@ def cluster_distances(members: DataFrame, dim: int) -> DataFrame:
         todo = cut_lineage(
             todo.join(found, ["ca", "cb"], "left_anti").select("ca", "cb", (F.col("level") + 1).alias("level"))
         )
-    out = results[0]
-    for r in results[1:]:
+    out = spark.createDataFrame([], "ca bigint, cb bigint, d2 double")
+    for r in results:
         out = out.unionByName(r)
     return out.select(
         F.col("ca").alias("cluster_a"), F.col("cb").alias("cluster_b"), F.sqrt("d2").alias("distance")
@@ -391,25 +425,13 @@ def assign_to_representatives(points: DataFrame, reps: list[tuple[int, list[floa
     """
     if not reps:
         raise ValueError("no representatives")
-    if len(reps) > _MAX_LITERAL_REPS:
-        raise ValueError(f"{len(reps)} representatives exceed {_MAX_LITERAL_REPS}")
+    table = F.array(
+        *[F.struct(F.lit(int(cid)).alias("cid"), F.array(*[F.lit(float(v)) for v in p]).alias("p")) for cid, p in reps]
+    )
     c = F.col("coords")
-    if len(reps) <= _UNROLL_REPS:
-        options = [
-            F.struct(
-                reduce(lambda x, y: x + y, [(c[d] - F.lit(float(p[d]))) * (c[d] - F.lit(float(p[d]))) for d in range(dim)]).alias("d2"),
-                F.lit(int(cid)).alias("cid"),
-            )
-            for cid, p in reps
-        ]
-        best = F.least(*options) if len(options) > 1 else options[0]
-    else:
-        lit_reps = F.array(
-            *[F.struct(F.lit(int(cid)).alias("cid"), F.array(*[F.lit(float(v)) for v in p]).alias("p")) for cid, p in reps]
-        )
-        best = F.array_min(
-            F.transform(lit_reps, lambda r: F.struct(sq_distance(c, r["p"], dim).alias("d2"), r["cid"].alias("cid")))
-        )
+    best = F.array_min(
+        F.transform(table, lambda r: F.struct(sq_distance(c, r["p"], dim).alias("d2"), r["cid"].alias("cid")))
+    )
     return points.select("point_id", best.alias("_b")).select(
         "point_id", F.col("_b.cid").alias("cluster_id"), F.sqrt("_b.d2").alias("distance")
     )
@@ -417,9 +439,6 @@ def assign_to_representatives(points: DataFrame, reps: list[tuple[int, list[floa
 
 def collect_representatives(reps: DataFrame) -> list[tuple[int, list[float]]]:
     """Bring the (parameter-bounded) representatives to the driver, ordered by cluster and rank."""
-    n = reps.count()
-    if n > _MAX_LITERAL_REPS:
-        raise ValueError(f"{n} representatives exceed {_MAX_LITERAL_REPS}")
     rows = reps.orderBy("cluster_id", "rep_rank").collect()
     return [(r["cluster_id"], list(r["coords"])) for r in rows]
 

@@ -35,8 +35,6 @@ ITEM = "item"
 ITEMS = "items"
 SUPPORT = "support"
 
-# Largest frequent-item list that is inlined into a filter expression; beyond it a join is used.
-_INLINE_ITEMS_LIMIT = 50_000
 
 def explode_baskets(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per (group..., basket_id, item); empty baskets yield no row."""
@@ -192,19 +190,8 @@ def frequent_items(baskets: DataFrame, s: float) -> DataFrame:
 
 
 def prune_baskets(baskets: DataFrame, s: float) -> DataFrame:
-    """Every basket reduced to its frequent items; emptied baskets stay, so ``N`` is unchanged.
-
-    The frequent items number at most (total items in baskets) / T, which does not grow with
-    the number of baskets. Up to a limit they are inlined as a hash-set filter and no row moves;
-    beyond it the baskets are exploded, semi-joined and regrouped.
-    """
-    frequent = cut_lineage(frequent_items(baskets, s).select(ITEM))
-    n_frequent = frequent.count()
-    if n_frequent <= _INLINE_ITEMS_LIMIT:
-        keep = [r[0] for r in frequent.collect()]
-        return baskets.select(
-            BASKET, F.array_sort(F.filter(ITEMS, lambda x: x.isin(keep))).alias(ITEMS)
-        )
+    """Every basket reduced to its frequent items; emptied baskets stay, so ``N`` is unchanged."""
+    frequent = frequent_items(baskets, s).select(ITEM)
     kept = (
         explode_baskets(baskets)
         .join(frequent, ITEM, "left_semi")
@@ -402,7 +389,8 @@ def approx_frequent_pairs(baskets: DataFrame, s: float, eps: float = 0.0005) ->
     if eps < 0:
         raise ValueError("eps must be >= 0")
     _, t = _threshold(baskets, s, ())
-    return pair_counts(baskets).where(F.col(SUPPORT) >= F.lit(t))
+    # A frequent pair has two frequent items, so the others need not be paired.
+    return pair_counts(prune_baskets(baskets, s)).where(F.col(SUPPORT) >= F.lit(t))
 
 
 def sampled_frequent_itemsets(
@@ -419,6 +407,7 @@ def sampled_frequent_itemsets(
     n, t = _threshold(baskets, s, ())
     if n == 0:
         return _empty_itemsets(baskets.sparkSession, [], baskets.schema[ITEMS].dataType.elementType)
+    baskets = cut_lineage(prune_baskets(baskets, s))
     scale = 1_000_000
     sample = baskets.where(F.pmod(F.xxhash64(BASKET), F.lit(scale)) < int(fraction * scale))
     n_s = sample.count()

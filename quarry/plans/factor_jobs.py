@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import factorization as fz
-from quarry.sources.rating_files import file_cells, read_ratings
+from quarry.sources.rating_files import accept_ratings, file_cells
 from quarry.sources.sinks import write_rmse_trace
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines_in_order
@@ -197,38 +197,64 @@ def write_rmse_trace_job(
     )
 
 
-def _file_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int]:
-    """Cells of the rating files: shape from the largest accepted row id and the catalog."""
-    ratings = read_ratings(read_table(spark, data_dir, "rating_text"))
-    n_rows = int(ratings.agg(F.max("row_id")).first()[0] or 0)
-    n_cols = int(read_table(spark, data_dir, "catalog").agg(F.max("product_id")).first()[0] or 0)
+def _file_matrix(
+    spark: SparkSession, data_dir: str, shape: tuple[int, int] | None, out_dir: str
+) -> tuple[DataFrame, int, int]:
+    """Cells of the rating files within ``shape``; rejected lines go to ``out_dir/quarantine``.
+
+    By default the shape comes from the largest accepted row id and the catalog.
+    """
+    ratings = accept_ratings(read_table(spark, data_dir, "rating_text"), f"{out_dir}/quarantine")
+    if shape is None:
+        rows = ratings.agg(F.max("row_id")).first()[0]
+        shape = (int(rows or 0), int(read_table(spark, data_dir, "catalog").agg(F.max("product_id")).first()[0] or 0))
+    n_rows, n_cols = shape
     cells = file_cells(ratings).where((F.col("row_id") <= n_rows) & (F.col("col_id") <= n_cols))
     return cells, n_rows, n_cols
 
 
 def als_trace_job(
-    spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5, reg: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    rank: int = 2,
+    iterations: int = 5,
+    reg: float = 0.01,
+    shape: tuple[int, int] | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Rating files → matrix → ridge ALS from all ones; RMSE per iteration, also written as text."""
-    cells, n_rows, n_cols = _file_matrix(spark, data_dir)
+    """Rating files → matrix → ridge ALS from all ones; RMSE per iteration.
+
+    Writes the trace as text and the rejected lines as a table under ``out_dir``.
+    """
+    out_dir = out_dir or work_path(spark, "als_trace")
+    cells, n_rows, n_cols = _file_matrix(spark, data_dir, shape, out_dir)
     trace = fz.als_factorize(cells, n_rows, n_cols, rank, iterations, reg).trace_frame(spark)
-    write_rmse_trace(trace, work_path(spark, "als_trace"))
+    write_rmse_trace(trace, f"{out_dir}/trace")
     return trace
 
 
 def uv_trace_job(
-    spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    rank: int = 2,
+    iterations: int = 5,
+    shape: tuple[int, int] | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Rating files → positive cells → UV by coordinate descent; RMSE per iteration, also as text."""
-    cells, n_rows, n_cols = _file_matrix(spark, data_dir)
+    """Rating files → positive cells → UV by coordinate descent; RMSE per iteration.
+
+    Writes the trace as text and the rejected lines as a table under ``out_dir``.
+    """
+    out_dir = out_dir or work_path(spark, "uv_trace")
+    cells, n_rows, n_cols = _file_matrix(spark, data_dir, shape, out_dir)
     trace = fz.uv_factorize(cells, n_rows, n_cols, rank, iterations).trace_frame(spark)
-    write_rmse_trace(trace.where(F.col("rmse").isNotNull()), work_path(spark, "uv_trace"))
+    write_rmse_trace(trace.where(F.col("rmse").isNotNull()), f"{out_dir}/trace")
     return trace
 
 
 def merge_rating_cells_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Upsert the rating files one by one, in file name order, into a stored cell table."""
-    from quarry.streaming.merges import merge_rating_files
+    """Upsert the rating files into a stored cell table where later files and lines win."""
+    from quarry.streaming.merges import merge_rating_lines
 
     store = store or work_path(spark, "rating_cell_store")
-    return merge_rating_files(spark, read_table(spark, data_dir, "rating_text"), store)
+    return merge_rating_lines(spark, read_table(spark, data_dir, "rating_text"), store)

@@ -63,8 +63,8 @@ def bounded_itemsets_job(
 
 
 def read_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ratings of the rating files with their file order."""
-    return rf.read_ratings(read_table(spark, data_dir, "rating_text"))
+    """Typed ratings of the rating files with their file order; writes the rejected lines."""
+    return rf.accept_ratings(read_table(spark, data_dir, "rating_text"), work_path(spark, "rating_quarantine"))
 
 
 def quarantine_rating_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,8 @@ def quarantine_rating_lines_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def read_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point lines parsed into coordinate arrays."""
-    return pf.read_points(read_table(spark, data_dir, "point_text"))
+    """Point lines parsed into coordinate arrays; writes the rejected lines."""
+    return pf.accept_points(read_table(spark, data_dir, "point_text"), work_path(spark, "point_quarantine"))
 
 
 def quarantine_point_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,12 +134,11 @@ def brand_itemsets_job(spark: SparkSession, data_dir: str, s: float = 0.01) -> D
     return _attribute_itemsets(spark, data_dir, "brand", s)
 
 
-def shop_itemsets_job(spark: SparkSession, data_dir: str, s: float = 1.0) -> DataFrame:
+def shop_itemsets_job(spark: SparkSession, data_dir: str, s: float) -> DataFrame:
     """Frequent product sets of every shop against the shop's own threshold, all in one pass.
 
     A shop with very few receipts has threshold 1, and then every subset of each of its
-    receipts is frequent (2^n sets for n products). The default ratio keeps that to the shops
-    with a single receipt; pass a lower ``s`` for shops that all have many receipts.
+    receipts is frequent (2^n sets for n products). Choose ``s`` for shops that all have many.
     """
     baskets = shop_baskets(_lines(spark, data_dir))
     return its.frequent_itemsets(baskets, s, group_cols=["shop_id"])
@@ -154,11 +153,15 @@ def weekly_itemsets_job(spark: SparkSession, data_dir: str, s: float = 0.05) ->
 def clean_purchase_lines(
     spark: SparkSession, lines: DataFrame, out_path: str
 ) -> tuple[DataFrame, int]:
-    """Write one row per ``line_id`` to ``out_path``; return the written table and the copies dropped."""
+    """Write one row per ``line_id`` to ``out_path``; return the written table and the copies dropped.
+
+    Their number is also written to ``<out_path>-dropped``.
+    """
     clean = distinct_lines(lines)
     clean.write.mode("errorifexists").parquet(out_path)
     written = spark.read.parquet(out_path)
     dropped = lines.count() - written.count()
+    spark.createDataFrame([(dropped,)], "dropped_copies long").write.parquet(f"{out_path}-dropped")
     return written, dropped
 
 
@@ -188,11 +191,10 @@ def write_itemsets_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S)
 
 
 def item_support_merge_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Keep per-product receipt counts current by merging daily batches of arriving lines."""
-    from quarry.streaming.merges import merge_daily_receipt_batches
+    """Keep per-product receipt counts current by merging the daily batches of arriving lines."""
+    from quarry.streaming.merges import merge_receipt_lines
 
-    store = store or work_path(spark, "item_support_store")
-    return merge_daily_receipt_batches(spark, _lines(spark, data_dir), store)
+    return merge_receipt_lines(spark, _lines(spark, data_dir), store or work_path(spark, "item_support_store"))
 
 
 def approx_frequent_items_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S) -> DataFrame:

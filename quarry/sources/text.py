@@ -7,10 +7,11 @@ code; rejected lines are kept with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_positions
+from quarry.session import cut_lineage
 
 # Unsigned ASCII decimal integer.
 INTEGER_PATTERN = r"^[0-9]+$"
@@ -20,6 +21,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def strip_space(c: Column) -> Column:
+    """Remove white space of every kind at both ends."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+
+
 def strip_blanks(c: Column) -> Column:
     """Remove spaces and tabs at both ends (other characters are kept)."""
     return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
@@ -41,6 +47,35 @@ def write_lines(lines: DataFrame, order_by: list[Column], path: str) -> None:
     lines.orderBy(*order_by).select("line").write.text(path)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` (a file, folder or pattern), with file and position.
+
+    Returns ``(line_id, file_name, line_no, line)`` as the file readers expect, and any partition
+    columns of the folder. ``file_name`` is the file's full path and ``line_no`` counts from 1. A
+    line ends at a line feed, with one carriage return before it. Large files are split: a
+    split's lines are numbered where they are read, after those of the file's earlier splits.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).withColumns(
+        {
+            "file_name": F.col("_metadata.file_path"),
+            "_start": F.col("_metadata.file_block_start"),
+            "line_id": F.monotonically_increasing_id(),
+        }
+    )
+    raw = cut_lineage(raw)  # the ids depend on how this read was split
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        raw.groupBy("file_name", "_start")
+        .agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select("file_name", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    )
+    return (
+        raw.join(splits, ["file_name", "_start"])
+        .withColumns({"line_no": F.col("line_id") + F.col("_shift"), "line": F.regexp_replace("value", r"\r\z", "")})
+        .drop("_start", "_shift", "value")
+    )
+
+
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Read a text folder back as ``(line_no, line)`` with line_no following file order.
 

@@ -1,9 +1,10 @@
-"""Batch-by-batch merges into stored tables that survive replays and restarts.
+"""Merges of arriving rows into stored tables that survive replays and restarts.
 
-A store is a folder of versions, one per applied batch: ``<store>/v=<key>/<attempt>/...``.
-Every attempt is written to a new folder and its last table carries the commit marker, so a
-batch is applied exactly when one of its attempts is complete. Applying a batch that already
-has a complete attempt changes nothing; an attempt cut short is ignored and redone.
+A store is a folder of versions, one per merge: ``<store>/v=<number>/<attempt>/...``. Every
+attempt writes to a new folder, its main table last, so a version exists exactly when that table
+carries its commit marker; an attempt cut short is ignored. Rows are compared with what is
+stored, never skipped by name: merging rows again changes nothing, and rows that come late for
+a day or file merged before still count. One merge takes any number of days or files at once.
 """
 
 from __future__ import annotations
@@ -13,102 +14,69 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.calendar import utc_date
+from quarry.session import completed_attempt, cut_lineage
 from quarry.sources.rating_files import judge_rating_lines
-from quarry.session import completed_attempt
 
 
-def _version(store: str, key: str) -> str:
-    return f"{store}/v={key}"
+def committed_versions(spark: SparkSession, store: str, table: str) -> list[str]:
+    """Folders of the store's versions in order; ``table`` is the one written last."""
+    found: list[str] = []
+    while done := completed_attempt(spark, _version(store, len(found) + 1), table):
+        found.append(done)
+    return found
 
 
-def merge_receipt_batch(
-    spark: SparkSession, store: str, lines: DataFrame, key: str, prior: list[str]
-) -> str:
-    """Merge one batch of receipt lines into the per-product receipt counts.
+def _version(store: str, number: int) -> str:
+    return f"{store}/v={number:06d}"
 
-    ``prior`` are the committed version folders of the batches applied before, in order. New
-    (receipt, product) pairs are those not stored by an earlier batch; each adds one to its
-    product's support. Returns the folder of the committed version.
+
+def _attempt(store: str, prior: list[str]) -> str:
+    return f"{_version(store, len(prior) + 1)}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def merge_receipt_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+    """Merge receipt lines into the per-product receipt counts; return the current table.
+
+    Each (receipt, product) pair that no earlier version holds adds one to its product's
+    ``support``. Pairs are stored with the UTC day they were first loaded.
     """
-    done = completed_attempt(spark, _version(store, key), "support")
-    if done:
-        return done
-    pairs = lines.where(F.col("product_id").isNotNull()).select("receipt_id", "product_id").distinct()
+    prior = committed_versions(spark, store, "support")
+    attempt = _attempt(store, prior)
+    pairs = (
+        lines.where(F.col("product_id").isNotNull())
+        .groupBy("receipt_id", "product_id")
+        .agg(utc_date(F.min("loaded_at")).alias("loaded_on"))
+    )
     if prior:
-        stored = spark.read.parquet(*[f"{a}/pairs" for a in prior])
+        stored = spark.read.parquet(*[f"{v}/pairs" for v in prior])
         pairs = pairs.join(stored, ["receipt_id", "product_id"], "left_anti")
-    attempt = f"{_version(store, key)}/attempt-{uuid.uuid4().hex[:12]}"
     pairs.write.parquet(f"{attempt}/pairs")
-    delta = spark.read.parquet(f"{attempt}/pairs").groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("added")
-    )
+    support = spark.read.parquet(f"{attempt}/pairs").groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
     if prior:
-        old = spark.read.parquet(f"{prior[-1]}/support")
-        support = old.join(delta, "product_id", "full_outer").select(
-            "product_id",
-            (F.coalesce("support", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("support"),
-        )
-    else:
-        support = delta.select("product_id", F.col("added").cast("bigint").alias("support"))
+        both = support.unionByName(spark.read.parquet(f"{prior[-1]}/support"))
+        support = both.groupBy("product_id").agg(F.sum("support").alias("support"))
     support.write.parquet(f"{attempt}/support")
-    return attempt
+    return spark.read.parquet(f"{attempt}/support")
 
 
-def merge_daily_receipt_batches(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
-    """Apply the lines grouped by UTC load date, in date order; return the current support table."""
-    day = F.date_format(
-        F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int")),
-        "yyyy-MM-dd",
-    )
-    keyed = lines.withColumn("_day", day)
-    days = sorted(r[0] for r in keyed.select("_day").distinct().collect())
-    committed: list[str] = []
-    for d in days:
-        committed.append(
-            merge_receipt_batch(spark, store, keyed.where(F.col("_day") == d).drop("_day"), d, committed)
-        )
-    last = committed[-1] if committed else None
-    if last is None:
-        return spark.createDataFrame([], "product_id bigint, support bigint")
-    return spark.read.parquet(f"{last}/support")
-
-
-def merge_rating_file(
-    spark: SparkSession, store: str, lines: DataFrame, key: str, prior: list[str]
-) -> str:
-    """Upsert one rating file into the cell table; within the file the higher line wins.
-
-    ``prior`` are the committed version folders of the files applied before, in order.
-    Rejected lines are kept in the version's ``quarantine`` table and change nothing.
+def merge_rating_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+    """Upsert lines of rating files into the cell table; return the current cells.
+
+    The line latest by (file_name, line_no) wins its cell, whichever merge brought it. Rejected
+    lines go to the version's ``quarantine`` table and change nothing.
     """
-    done = completed_attempt(spark, _version(store, key), "cells")
-    if done:
-        return done
-    judged = judge_rating_lines(lines)
-    attempt = f"{_version(store, key)}/attempt-{uuid.uuid4().hex[:12]}"
-    judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.parquet(
+    prior = committed_versions(spark, store, "cells")
+    attempt = _attempt(store, prior)
+    judged = cut_lineage(judge_rating_lines(lines))
+    judged.where("reason is not null").select("file_name", "line_no", "line", "reason").write.parquet(
         f"{attempt}/quarantine"
     )
-    ok = judged.where(F.col("reason").isNull())
-    batch = ok.groupBy("row_id", "col_id").agg(
-        F.max_by(F.struct("value", "file_name", "line_no"), "line_no").alias("w")
-    ).select("row_id", "col_id", "w.value", "w.file_name", "w.line_no")
+    cells = judged.where("reason is null").select("row_id", "col_id", "value", "file_name", "line_no")
     if prior:
-        old = spark.read.parquet(f"{prior[-1]}/cells")
-        batch = old.join(batch.select("row_id", "col_id"), ["row_id", "col_id"], "left_anti").unionByName(batch)
-    batch.write.parquet(f"{attempt}/cells")
-    return attempt
-
-
-def merge_rating_files(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
-    """Apply every rating file as one batch, in file name order; return the current cells."""
-    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    committed: list[str] = []
-    for f in files:
-        committed.append(
-            merge_rating_file(spark, store, lines.where(F.col("file_name") == f), f.replace("/", "_"), committed)
-        )
-    last = committed[-1] if committed else None
-    if last is None:
-        return spark.createDataFrame([], "row_id bigint, col_id bigint, value double, file_name string, line_no bigint")
-    return spark.read.parquet(f"{last}/cells")
+        cells = cells.unionByName(spark.read.parquet(f"{prior[-1]}/cells"))
+    latest = F.max(F.struct("file_name", "line_no", "value")).alias("w")
+    cells.groupBy("row_id", "col_id").agg(latest).select(
+        "row_id", "col_id", "w.value", "w.file_name", "w.line_no"
+    ).write.parquet(f"{attempt}/cells")
+    return spark.read.parquet(f"{attempt}/cells")

@@ -101,11 +101,52 @@ def test_rating_cells_stream_keeps_latest_event(spark):
     assert got == {(1, 5, 4.0), (1, 6, 3.0)}
 
 
-def test_daily_merge_is_idempotent(spark):
+def test_a_receipt_counts_on_both_days_it_spans(spark):
+    late, early = dt.datetime(2026, 1, 5, 23, 59), dt.datetime(2026, 1, 6, 0, 1)
+    rows = [(i, 1, 1001, 10, 1, 1.0, "store", t, t) for i, t in enumerate([late, early])]
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_batches(spark, src, [rows])
+    got = as_set(receipts.daily_item_support_stream(stream_of(spark, src), out), "day", "product_id", "receipts")
+    assert got == {(late.date(), 10, 1), (early.date(), 10, 1)}
+
+
+def test_days_close_once_as_the_stream_goes_on(spark):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_batches(spark, src, [[line(1, 1, 10)], [line(2, 2, 10), line(3, 2, 11, day=3)]])
+    receipts.daily_item_support_stream(stream_of(spark, src), out)
+    closed = spark.read.parquet(f"{out}/closed")
+    assert as_set(closed, "day", "product_id", "receipts") == {(T0.date(), 10, 2)}
+    write_batches(spark, os.path.join(src, "later"), [[line(4, 3, 11, day=3), line(5, 3, 10, day=9)]])
+    got = receipts.daily_item_support_stream(stream_of(spark, src), out)
+    days = [T0.date() + dt.timedelta(days=i) for i in (0, 3, 9)]
+    assert as_set(got, "day", "product_id", "receipts") == {(days[0], 10, 2), (days[1], 11, 2), (days[2], 10, 1)}
+    assert spark.read.parquet(f"{out}/closed").count() == 2
+
+
+def test_merging_again_adds_only_new_rows(spark):
     rows = [r for b in BATCHES for r in b]
-    lines = spark.createDataFrame(rows, LINE_SCHEMA)
     store = tempfile.mkdtemp()
-    first = as_set(merges.merge_daily_receipt_batches(spark, lines, store), "product_id", "support")
-    again = as_set(merges.merge_daily_receipt_batches(spark, lines, store), "product_id", "support")
+
+    def merged(some):
+        return as_set(merges.merge_receipt_lines(spark, spark.createDataFrame(some, LINE_SCHEMA), store), "product_id", "support")
+
     want = as_set(its.frequent_items(batch_baskets(spark, BATCHES), 1e-9), "item", "support")
-    assert first == again == want
+    merged(rows[:3])
+    assert merged(rows) == merged(rows) == want
+    # One more receipt of a day that was merged before.
+    assert dict(merged(rows + [line(10, 4, 10)]))[10] == dict(want)[10] + 1
+
+
+def test_rating_merge_keeps_the_latest_line_in_any_order(spark):
+    def merged(*rows):
+        lines = spark.createDataFrame(list(rows), "line_id long, file_name string, line_no long, line string")
+        return as_set(merges.merge_rating_lines(spark, lines, store), "row_id", "col_id", "value", "file_name", "line_no")
+
+    store = tempfile.mkdtemp()
+    later = [(1, "b.csv", 0, "row,col,value"), (2, "b.csv", 1, "1,1,3"), (3, "b.csv", 2, "\t1 ,\t1\t,4"), (4, "b.csv", 3, "x,1,1")]
+    assert merged(*later) == {(1, 1, 4.0, "b.csv", 2)}
+    # A file that sorts before the stored one, and a white-space line.
+    first = [(5, "a.csv", 1, "1,1,5"), (6, "a.csv", 2, "2,1,5"), (7, "a.csv", 3, " \t ")]
+    assert merged(*first) == merged(*later) == {(1, 1, 4.0, "b.csv", 2), (2, 1, 5.0, "a.csv", 2)}
+    rejected = spark.read.parquet(f"{store}/v=000001/*/quarantine")
+    assert as_set(rejected, "line", "reason") == {("x,1,1", "row_id")}
