@@ -1,17 +1,8 @@
 """CURE clustering: exact single linkage on a sample, scattered representatives, labelling.
 
-Points are ``(point_id, coords array<double>)`` of one dimension ``dim``. Single linkage is
-computed as the Euclidean minimum spanning tree (EMST) of the distinct coordinates: removing
-its ``k - 1`` longest edges leaves the single-linkage clusters. Edges compare by length, then by
-their endpoints' coordinates (smaller endpoint first, lexicographically), a strict total order,
-so the tree and the cut are unique.
-
-The EMST is built by Borůvka rounds. In a round every component looks for its shortest edge to
-another component with a grid join: points are hashed to cells of side ``h`` and only pairs in
-neighbouring cells are compared, so only pairs closer than about ``h`` are ever formed. A
-component whose shortest edge is within ``h`` has it exactly; one that found nothing doubles its
-own ``h`` for the next round, so a few far outliers do not widen the search of everyone else.
-The join is keyed on (cell, other component): points never meet points of their own component.
+Points are ``(point_id, coords array<double>)`` of one dimension ``dim``. Single linkage comes
+from the Euclidean minimum spanning tree of the distinct coordinates: removing its ``k - 1``
+longest edges leaves the single-linkage clusters.
 """
 
 from __future__ import annotations
@@ -25,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import sq_distance
 from quarry.operators.graph import connected_components
 from quarry.operators.ordering import with_positions
+from quarry.operators.spanning_tree import joined_blocks, minimum_spanning_tree
 from quarry.session import cut_lineage
 
 
@@ -59,137 +51,6 @@ def initial_radius(points: DataFrame, dim: int) -> float:
     return max((extent / n) ** (1.0 / dim), 1e-9)
 
 
-def _edge_key(d2: Column, a: Column, b: Column) -> Column:
-    """Total order of edges: squared length, then smaller endpoint, then larger endpoint."""
-    return F.struct(d2.alias("d2"), F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
-
-
-def _nearest_other(pts: DataFrame, levels: DataFrame, h0: float, dim: int) -> DataFrame:
-    """For every component with a level, its shortest edge to another component within reach.
-
-    ``pts``: ``(id, coords, comp)``; ``levels``: ``(comp, level)`` with search radius
-    ``h0 * 2^level``. Returns ``(comp, key, a, b)`` for components that found an edge no longer
-    than their radius (those are exact), and ``other``, the component at its far end.
-    """
-    active = [r[0] for r in levels.select("level").distinct().collect()]
-    radius = F.lit(float(h0)) * F.pow(F.lit(2.0), F.col("level"))
-    right = pts.select(
-        F.explode(F.array(*[F.lit(int(l)) for l in active])).alias("level"), "id", "coords", "comp"
-    )
-    right = right.select(
-        "level",
-        F.array(*_cells(F.col("coords"), radius, dim)).alias("cell"),
-        F.col("id").alias("rid"),
-        F.col("coords").alias("rcoords"),
-        F.col("comp").alias("rcomp"),
-    )
-    present = right.select("level", "cell", "rcomp").distinct()
-    left = (
-        pts.join(levels, "comp")
-        .select(
-            "level",
-            "id",
-            "coords",
-            "comp",
-            F.array(*_cells(F.col("coords"), radius, dim)).alias("home"),
-            F.explode(_offsets(dim)).alias("off"),
-        )
-        .select(
-            "level",
-            "id",
-            "coords",
-            "comp",
-            F.zip_with("home", "off", lambda c, o: c + o).alias("cell"),
-        )
-    )
-    # Only (cell, component) keys of other components: same-component pairs are never formed.
-    targets = left.join(present, ["level", "cell"]).where(F.col("rcomp") != F.col("comp"))
-    pairs = targets.join(right, ["level", "cell", "rcomp"])
-    d2 = sq_distance("coords", "rcoords", dim)
-    r = F.lit(float(h0)) * F.pow(F.lit(2.0), F.col("level"))
-    close = pairs.where(d2 <= r * r).select(
-        "comp",
-        _edge_key(d2, F.col("coords"), F.col("rcoords")).alias("key"),
-        F.when(F.col("coords") < F.col("rcoords"), F.col("id")).otherwise(F.col("rid")).alias("a"),
-        F.when(F.col("coords") < F.col("rcoords"), F.col("rid")).otherwise(F.col("id")).alias("b"),
-        F.col("rcomp").alias("other"),
-    )
-    best = close.groupBy("comp").agg(F.min(F.struct("key", "a", "b", "other")).alias("e"))
-    return best.select("comp", "e.key", "e.a", "e.b", "e.other")
-
-
-def minimum_spanning_tree(points: DataFrame, dim: int) -> DataFrame:
-    """EMST edges ``(a, b, d2, key)`` of distinct points ``(point_id, coords)`` (Borůvka).
-
-    ``a`` is the endpoint with the smaller coordinates; ``key`` orders edges totally.
-    """
-    pts = cut_lineage(
-        points.select(F.col("point_id").alias("id"), "coords").withColumn("comp", F.col("id"))
-    )
-    n = pts.count()
-    spark = pts.sparkSession
-    schema = "a bigint, b bigint, d2 double, key struct<d2:double,lo:array<double>,hi:array<double>>"
-    tree = spark.createDataFrame([], schema)
-    if n <= 1:
-        return tree
-    h0 = initial_radius(pts, dim)
-    levels = cut_lineage(pts.select("comp", F.lit(0).alias("level")))
-    n_comps = n
-    found_edges = []
-    while n_comps > 1:
-        best = cut_lineage(_nearest_other(pts, levels, h0, dim))
-        # Components that found their edge keep their radius; the others double it.
-        status = levels.join(best.select("comp", F.lit(True).alias("hit")), "comp", "left").select(
-            "comp",
-            F.when(F.col("hit"), F.col("level")).otherwise(F.col("level") + 1).alias("level"),
-        )
-        if best.count() > 0:
-            found_edges.append(best.select("a", "b", F.col("key.d2").alias("d2"), "key"))
-            relabel = _merge_components(levels.select("comp"), best.select("comp", "other"))
-            pts = cut_lineage(
-                pts.join(relabel, "comp").select("id", "coords", F.col("new").alias("comp"))
-            )
-            status = status.join(relabel, "comp").select(F.col("new").alias("comp"), "level")
-        levels = cut_lineage(status.groupBy("comp").agg(F.min("level").alias("level")))
-        n_comps = levels.count()
-    for e in found_edges:
-        tree = tree.unionByName(e)
-    return cut_lineage(tree.dropDuplicates(["a", "b"]))
-
-
-def _merge_components(comps: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``(comp, new)``: the merged component of every component after one Borůvka round.
-
-    Each component that found an edge points at the component at the edge's far end. Because
-    edges are totally ordered, the only cycles are pairs that chose the same edge; the smaller
-    of each pair becomes the root, and pointer jumping then sends every component to its root
-    in a logarithmic number of joins.
-    """
-    ptr = comps.join(chosen, "comp", "left").select(
-        "comp", F.coalesce("other", "comp").alias("p")
-    )
-    back = ptr.select(F.col("comp").alias("p"), F.col("p").alias("pp"))
-    ptr = cut_lineage(
-        ptr.join(back, "p", "left").select(
-            "comp",
-            F.when((F.col("pp") == F.col("comp")) & (F.col("comp") < F.col("p")), F.col("comp"))
-            .otherwise(F.col("p"))
-            .alias("p"),
-        )
-    )
-    while True:
-        parent = ptr.select(F.col("comp").alias("p"), F.col("p").alias("pp"))
-        jumped = cut_lineage(
-            ptr.join(parent, "p", "left").select("comp", F.coalesce("pp", "p").alias("p"))
-        )
-        moved = jumped.join(ptr.select("comp", F.col("p").alias("old")), "comp").where(
-            F.col("p") != F.col("old")
-        )
-        ptr = jumped
-        if moved.limit(1).count() == 0:
-            return ptr.select("comp", F.col("p").alias("new"))
-
-
 def cut_tree(points: DataFrame, tree: DataFrame, k: int) -> DataFrame:
     """Single-linkage clusters of distinct points: drop the ``k - 1`` longest tree edges.
 
@@ -200,9 +61,7 @@ def cut_tree(points: DataFrame, tree: DataFrame, k: int) -> DataFrame:
     if k > 1:
         longest = tree.orderBy(F.col("key").desc()).limit(k - 1).select("a", "b")
         kept = tree.join(longest, ["a", "b"], "left_anti")
-    comps = connected_components(
-        points.select(F.col("point_id").alias("id")), kept.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
+    comps = joined_blocks(points.select(F.col("point_id").alias("id")), kept)
     labelled = points.join(comps.select(F.col("id").alias("point_id"), "component"), "point_id")
     return number_clusters(labelled, "component")
 
