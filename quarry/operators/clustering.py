@@ -113,6 +113,41 @@ def pairs_within(points: DataFrame, r: float, dim: int) -> DataFrame:
     )
 
 
+def isolated_points(points: DataFrame, r: float, m: int, dim: int) -> DataFrame:
+    """``(point_id, neighbours)`` for rows with fewer than ``m`` other rows at most ``r`` away.
+
+    Rows of one cell lie within ``r`` of each other, so only those of cells with at most ``m``
+    rows are compared with the cells around them.
+    """
+    side = float(r) / math.sqrt(dim) * (1 - 1e-12)
+    reach = math.ceil(math.sqrt(dim))
+    placed = cut_lineage(
+        points.select(
+            "point_id", "coords", F.array(*_cells(F.col("coords"), F.lit(side), dim)).alias("cell"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
+    )
+    sparse = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= m)
+    offsets = F.array(
+        *[F.array(*[F.lit(o) for o in off]) for off in itertools.product(range(-reach, reach + 1), repeat=dim)]
+    )
+    around = (
+        placed.join(sparse, "cell")
+        .select("point_id", "_row", F.col("coords").alias("_c"), "cell", F.explode(offsets).alias("_o"))
+        .withColumn("cell", F.zip_with("cell", "_o", lambda c, o: c + o))
+    )
+    near = around.join(placed.select("cell", "coords"), "cell").where(
+        sq_distance("_c", "coords", dim) <= float(r) * float(r)
+    )
+    # Every row finds itself.
+    return (
+        near.groupBy("point_id", "_row")
+        .agg((F.count(F.lit(1)) - 1).cast("int").alias("neighbours"))
+        .where(F.col("neighbours") < m)
+        .drop("_row")
+    )
+
+
 def linkage_cut(points: DataFrame, d: float, dim: int) -> DataFrame:
     """Clusters of the graph linking rows at most ``d`` apart, numbered by smallest point.
 

@@ -117,3 +117,29 @@ def cluster_profile_job(
     )
     centroid = F.slice(F.array(*[F.col(f"_m{d}") for d in range(max_dim)]), 1, F.col("_dim"))
     return per.select("dataset", "cluster_id", "n_points", centroid.alias("centroid"), "max_distance")
+
+
+def isolated_points_job(
+    spark: SparkSession, data_dir: str, r: float = 2.0, m: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """Points with fewer than ``m`` others of their set within ``r``, which can each take up a cluster.
+
+    Writes the quarantined rows, the isolated points and the cleaned point sets without either.
+    """
+    out_dir = out_dir or work_path(spark, "isolated_points")
+    points = read_table(spark, data_dir, "points")
+    dims = F.create_map(*[F.lit(x) for item in DATASET_DIMS.items() for x in item])
+    finite = F.forall("coords", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.coalesce(finite & (F.size("coords") == dims[F.col("dataset")]), F.lit(False))
+    points.where(~usable).write.parquet(f"{out_dir}/quarantine")
+    found = None
+    for dataset, dim in DATASET_DIMS.items():
+        own = cl.isolated_points(points.where(usable & (F.col("dataset") == dataset)), r, m, dim)
+        own = own.select("point_id", F.lit(dataset).alias("dataset"), "neighbours")
+        found = own if found is None else found.unionByName(own)
+    found.write.parquet(f"{out_dir}/isolated")
+    isolated = spark.read.parquet(f"{out_dir}/isolated")
+    points.where(usable).join(isolated, ["point_id", "dataset"], "left_anti").select(*points.columns).write.parquet(
+        f"{out_dir}/cleaned"
+    )
+    return isolated

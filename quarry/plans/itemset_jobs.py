@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as its
+from quarry.operators.rules import association_rules, suggest_items
 from quarry.sources.purchases import (
     attribute_baskets,
     distinct_lines,
@@ -17,7 +18,7 @@ from quarry.sources.purchases import (
 from quarry.sources.sinks import write_itemsets
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines_in_order
-from quarry.session import work_path
+from quarry.session import cut_lineage, work_path
 
 # Support ratio of the receipt jobs: a set is frequent on at least 1% of receipts.
 DEFAULT_S = 0.01
@@ -183,6 +184,28 @@ def product_itemsets_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_
     return spark.read.parquet(out)
 
 
+def _write_rules(baskets: DataFrame, s: float, c: float) -> DataFrame:
+    out = work_path(baskets.sparkSession, "association_rules")
+    found = cut_lineage(its.frequent_itemsets(baskets, s, method="fpgrowth"))
+    association_rules(found, baskets.count(), c).write.parquet(out)
+    return baskets.sparkSession.read.parquet(out)
+
+
+def association_rules_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S, c: float = 0.5) -> DataFrame:
+    """Write the rules by which products of a receipt make another one likely, at confidence ``c`` or more."""
+    return _write_rules(cut_lineage(_baskets(spark, data_dir)), s, c)
+
+
+def basket_suggestions_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S, c: float = 0.5) -> DataFrame:
+    """Write, for every receipt, the products it lacks that its contents make likely."""
+    baskets = cut_lineage(_baskets(spark, data_dir))
+    out = work_path(spark, "basket_suggestions")
+    suggest_items(baskets, _write_rules(baskets, s, c)).select(
+        F.col("basket_id").alias("receipt_id"), F.col("item").alias("product_id"), "confidence"
+    ).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def write_itemsets_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S) -> DataFrame:
     """Write the frequent product sets as ordered text and read the lines back in order."""
     path = work_path(spark, "itemsets_text")
