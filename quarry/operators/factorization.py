@@ -218,14 +218,10 @@ def dense_sse(cells: DataFrame, rows: DataFrame, cols: DataFrame, rank: int) ->
     so no cell outside the sparse table is ever formed.
     """
     pred = predict_cells(cells, rows, cols, rank)
-    obs = (
-        cells.join(pred, [ROW, COL])
-        .agg(
-            F.sum(F.col(VALUE) * F.col(VALUE)).alias("ss"),
-            F.sum(F.col(VALUE) * F.col("prediction")).alias("sp"),
-        )
-        .first()
-    )
+    obs = pred.agg(
+        F.sum(F.col(VALUE) * F.col(VALUE)).alias("ss"),
+        F.sum(F.col(VALUE) * F.col("prediction")).alias("sp"),
+    ).first()
     cross = float(np.sum(_gram(rows, rank) * _gram(cols, rank)))
     return (obs["ss"] or 0.0) - 2.0 * (obs["sp"] or 0.0) + cross
 
@@ -303,9 +299,7 @@ def observed_error(cells: DataFrame, rows: DataFrame, cols: DataFrame, rank: int
     """``(n_cells, rmse)`` over the positive cells; rmse is null without any."""
     pos = cells.where(F.col(VALUE) > 0)
     pred = predict_cells(pos, rows, cols, rank)
-    err = pos.join(pred, [ROW, COL]).select(
-        ((F.col(VALUE) - F.col("prediction")) ** 2).alias("_e2")
-    )
+    err = pred.select(((F.col(VALUE) - F.col("prediction")) ** 2).alias("_e2"))
     return err.agg(
         F.count(F.lit(1)).alias("n_cells"), F.sqrt(F.avg("_e2")).alias("rmse")
     )
@@ -335,13 +329,13 @@ def uv_factorize(
 
 
 def predict_cells(pairs: DataFrame, rows: DataFrame, cols: DataFrame, rank: int) -> DataFrame:
-    """``prediction = p_i . q_j`` for every (row_id, col_id) pair; missing factors are zeros."""
+    """Add ``prediction = p_i . q_j`` to every row of ``pairs`` (row_id, col_id); missing factors are zeros."""
     p = rows.select(F.col("id").alias(ROW), F.col("features").alias("_p"))
     q = cols.select(F.col("id").alias(COL), F.col("features").alias("_q"))
-    joined = pairs.select(ROW, COL).join(p, ROW, "left").join(q, COL, "left")
+    joined = pairs.join(p, ROW, "left").join(q, COL, "left")
     zeros = F.array_repeat(F.lit(0.0), rank)
     dot = reduce(
         lambda x, y: x + y,
         [F.coalesce("_p", zeros)[f] * F.coalesce("_q", zeros)[f] for f in range(rank)],
     )
-    return joined.select(ROW, COL, dot.alias("prediction"))
+    return joined.select(*pairs.columns, dot.alias("prediction"))
