@@ -17,7 +17,7 @@ from quarry.functions.vectors import sq_distance
 from quarry.operators.graph import connected_components
 from quarry.operators.ordering import with_positions
 from quarry.operators.spanning_tree import joined_blocks, minimum_spanning_tree
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
@@ -76,6 +76,7 @@ def number_clusters(labelled: DataFrame, label: str) -> DataFrame:
     return labelled.join(numbered, label).drop(label)
 
 
+@tidy
 def single_linkage(points: DataFrame, k: int, dim: int) -> DataFrame:
     """``(point_id, cluster_id)`` for every row of ``points``; equal coordinates share a cluster."""
     distinct = cut_lineage(distinct_points(points))
@@ -85,6 +86,7 @@ def single_linkage(points: DataFrame, k: int, dim: int) -> DataFrame:
     ).select("point_id", "cluster_id")
 
 
+@tidy
 def linkage_heights(points: DataFrame, dim: int) -> DataFrame:
     """Merge heights of single linkage: the EMST edge lengths ascending, ``merge_no`` from 1."""
     tree = minimum_spanning_tree(cut_lineage(distinct_points(points)), dim)
@@ -148,6 +150,7 @@ def isolated_points(points: DataFrame, r: float, m: int, dim: int) -> DataFrame:
     )
 
 
+@tidy
 def linkage_cut(points: DataFrame, d: float, dim: int) -> DataFrame:
     """Clusters of the graph linking rows at most ``d`` apart, numbered by smallest point.
 
@@ -210,6 +213,7 @@ def cluster_centroids(members: DataFrame, dim: int) -> DataFrame:
     )
 
 
+@tidy
 def cluster_distances(members: DataFrame, dim: int) -> DataFrame:
     """Single-linkage distance of every pair of clusters ``a < b``: their closest members.
 
@@ -261,6 +265,7 @@ def cluster_distances(members: DataFrame, dim: int) -> DataFrame:
     )
 
 
+@tidy
 def pick_representatives(members: DataFrame, n: int, dim: int) -> DataFrame:
     """Farthest-point picks per cluster: the smallest member, then ``n - 1`` times the member
     farthest from its nearest pick (ties to the smaller point). All clusters advance together;
@@ -337,6 +342,7 @@ def collect_representatives(reps: DataFrame) -> list[tuple[int, list[float]]]:
     return [(r["cluster_id"], list(r["coords"])) for r in rows]
 
 
+@tidy
 def cure(full: DataFrame, sample: DataFrame, k: int, n: int, alpha: float, dim: int):
     """Cluster ``sample`` by single linkage, pick and shrink representatives, label ``full``.
 

@@ -17,20 +17,19 @@ the plan stays flat over many iterations and a lost executor costs at most one i
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 ROW, COL, VALUE = "row_id", "col_id", "value"
 
 
-@dataclass
-class Fit:
+class Fit(NamedTuple):
     """Result of a factorization: both factor tables and the error after each iteration."""
 
     rows: DataFrame
@@ -171,6 +170,7 @@ def _scalar_sse(cells: DataFrame, p: DataFrame, q: DataFrame, rank: int) -> floa
     return (obs["ss"] or 0.0) - 2.0 * (obs["sp"] or 0.0) + rank * rank * pp * qq
 
 
+@tidy
 def als_ones(
     cells: DataFrame,
     n_rows: int,
@@ -232,6 +232,7 @@ def dense_rmse(cells: DataFrame, rows: DataFrame, cols: DataFrame, n_rows: int,
     return float(np.sqrt(max(sse, 0.0) / (n_rows * n_cols)))
 
 
+@tidy
 def als_factorize(
     cells: DataFrame,
     n_rows: int,
@@ -305,6 +306,7 @@ def observed_error(cells: DataFrame, rows: DataFrame, cols: DataFrame, rank: int
     )
 
 
+@tidy
 def uv_factorize(
     cells: DataFrame, n_rows: int, n_cols: int, rank: int, iterations: int
 ) -> Fit:

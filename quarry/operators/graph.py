@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 
+@tidy
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` where ``component`` is the smallest vertex id of the component.
 

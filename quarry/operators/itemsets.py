@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.thresholds import min_count_expr, min_count_value
 from quarry.operators.ordering import top_k, with_positions
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 BASKET = "basket_id"
 ITEM = "item"
@@ -137,6 +137,7 @@ def _empty_itemsets(spark: SparkSession, group_fields, item_type) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+@tidy
 def mine_levelwise(
     basket_items: DataFrame,
     threshold,
@@ -393,6 +394,7 @@ def approx_frequent_pairs(baskets: DataFrame, s: float, eps: float = 0.0005) ->
     return pair_counts(prune_baskets(baskets, s)).where(F.col(SUPPORT) >= F.lit(t))
 
 
+@tidy
 def sampled_frequent_itemsets(
     baskets: DataFrame, s: float, fraction: float = 0.1, slack: float = 0.8
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
 from quarry.sources.tables import read_table
-from quarry.session import cut_lineage, work_path
+from quarry.session import cut_lineage, tidy, work_path
 
 # Coordinates per point in each point set.
 DATASET_DIMS = {"bands": 2, "rings": 2, "blobs3d": 3}
@@ -85,6 +85,7 @@ def cure_all_sets(points: DataFrame, k: int, n: int, alpha: float) -> DataFrame:
     return out
 
 
+@tidy
 def points_cure_job(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from quarry.sources.rating_files import accept_ratings, file_cells
 from quarry.sources.sinks import write_rmse_trace
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines_in_order
-from quarry.session import completed_attempt, work_path
+from quarry.session import completed_attempt, tidy, work_path
 
 # Events are ordered by when they were given, then ingested, then by id.
 RATING_ORDER = ["rated_at", "ingested_at", "rating_id"]
@@ -66,6 +66,7 @@ def uv_factorize_job(
     return _sides(fz.uv_factorize(cells, n_rows, n_cols, rank, iterations))
 
 
+@tidy
 def rmse_trace_job(
     spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5
 ) -> DataFrame:
@@ -77,6 +78,7 @@ def rmse_trace_job(
     return spark.createDataFrame(rows, "method string, iteration int, rmse double")
 
 
+@tidy
 def holdout_rmse_job(
     spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5
 ) -> DataFrame:
@@ -97,6 +99,7 @@ def holdout_rmse_job(
     )
 
 
+@tidy
 def ratings_factor_job(
     spark: SparkSession,
     data_dir: str,
@@ -184,6 +187,7 @@ def als_resume_job(
     )
 
 
+@tidy
 def write_rmse_trace_job(
     spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5
 ) -> DataFrame:
@@ -213,6 +217,7 @@ def _file_matrix(
     return cells, n_rows, n_cols
 
 
+@tidy
 def als_trace_job(
     spark: SparkSession,
     data_dir: str,
@@ -233,6 +238,7 @@ def als_trace_job(
     return trace
 
 
+@tidy
 def uv_trace_job(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from quarry.sources import rating_files as rf
 from quarry.sources.sinks import write_assignments, write_itemsets, write_representatives
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines_in_order
-from quarry.session import cut_lineage, work_path
+from quarry.session import cut_lineage, tidy, work_path
 
 
 def _basket_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,7 @@ def quarantine_basket_tokens_job(spark: SparkSession, data_dir: str) -> DataFram
     return bf.quarantine_basket_tokens(_basket_text(spark, data_dir))
 
 
+@tidy
 def son_itemsets_job(
     spark: SparkSession, data_dir: str, s: float = 0.02, chunks: int = 4, out_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +52,7 @@ def son_itemsets_job(
     return found
 
 
+@tidy
 def bounded_itemsets_job(
     spark: SparkSession, data_dir: str, s: float = 0.02, max_size: int = 4, out_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +84,7 @@ def quarantine_point_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.quarantine_point_lines(read_table(spark, data_dir, "point_text"))
 
 
+@tidy
 def cure_files(
     spark: SparkSession, lines: DataFrame, k: int, n: int, alpha: float, out_dir: str
 ) -> DataFrame:

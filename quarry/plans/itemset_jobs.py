@@ -18,7 +18,7 @@ from quarry.sources.purchases import (
 from quarry.sources.sinks import write_itemsets
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines_in_order
-from quarry.session import cut_lineage, work_path
+from quarry.session import cut_lineage, tidy, work_path
 
 # Support ratio of the receipt jobs: a set is frequent on at least 1% of receipts.
 DEFAULT_S = 0.01
@@ -191,11 +191,13 @@ def _write_rules(baskets: DataFrame, s: float, c: float) -> DataFrame:
     return baskets.sparkSession.read.parquet(out)
 
 
+@tidy
 def association_rules_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S, c: float = 0.5) -> DataFrame:
     """Write the rules by which products of a receipt make another one likely, at confidence ``c`` or more."""
     return _write_rules(cut_lineage(_baskets(spark, data_dir)), s, c)
 
 
+@tidy
 def basket_suggestions_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S, c: float = 0.5) -> DataFrame:
     """Write, for every receipt, the products it lacks that its contents make likely."""
     baskets = cut_lineage(_baskets(spark, data_dir))

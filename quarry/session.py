@@ -9,9 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables stored so far by the innermost ``tidy`` function under way.
+_stored: ContextVar[list[str] | None] = ContextVar("stored_tables", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting it from ``spark.checkpoint.dir`` if needed."""
@@ -48,9 +54,44 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "stage")
     df.write.parquet(path)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
     return spark.read.parquet(path)
 
 
+def tidy(job: Callable) -> Callable:
+    """Remove the tables that ``job`` has stored with :func:`cut_lineage` and no longer needs.
+
+    ``job`` returns a DataFrame or a tuple with some. Tables that these still read stay; an
+    enclosing ``tidy`` function removes them once its own result does without them. Nothing else
+    may hold on to a table that ``job`` has stored.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs):
+        stored: list[str] = []
+        token = _stored.set(stored)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _stored.reset(token)
+        frames = [r for r in (result if isinstance(result, tuple) else (result,)) if isinstance(r, DataFrame)]
+        read = {file.rsplit("/", 2)[-2] for df in frames for file in df.inputFiles()}
+        needed = [path for path in stored if path.rsplit("/", 1)[-1] in read]
+        for path in set(stored) - set(needed):
+            _remove_folder(frames[0].sparkSession, path)
+        if (outer := _stored.get()) is not None:
+            outer.extend(needed)
+        return result
+
+    return run
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
