@@ -17,6 +17,7 @@ from itertools import groupby
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from quarry.llm.batches import map_batches
 from quarry.llm.tokens import encoder, tokenizer_folder
 
 TURN, END = "<|im_start|>", "<|im_end|>"
@@ -112,7 +113,7 @@ def format_conversations(
 
     ``conversations`` has ``conv_id, turn, role, text``; other columns are ignored. Turns follow
     each other by ``turn``, nulls first, then by role and text; repeated rows are repeated turns.
-    A null role or text is empty. A turn longer than the budget is never cut: it has a window to
+    Those without a ``conv_id`` form one conversation. A null role or text is empty. A turn longer than the budget is never cut: it has a window to
     itself, after the system turn. ``loss`` lists the character spans of ``text`` to learn from.
     Rows stream through sorted partitions, so a task holds one window, not one conversation.
     """
@@ -135,7 +136,7 @@ def format_conversations(
         yield pd.DataFrame(ready, columns=names)
 
     ordered = conversations.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInPandas(build, WINDOWS)
+    return map_batches(ordered.select("conv_id", "role", "text"), build, WINDOWS, "conv_id")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -164,4 +165,4 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         yield pd.DataFrame(ready, columns=[c.split()[0] for c in DIGESTS.split(", ")])
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "window")
-    return ordered.select("conv_id", "text", "loss", "repeated").mapInPandas(read, DIGESTS)
+    return map_batches(ordered.select("conv_id", "text", "loss", "repeated"), read, DIGESTS, "conv_id")

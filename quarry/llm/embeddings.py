@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 
 def unit_rows(vectors: pd.Series, width: int) -> np.ndarray:
@@ -107,6 +107,7 @@ def link_counts(vectors: DataFrame, cosine: float, block: int, max_pivots: int)
     return hosts.unionByName(guests).groupBy("cell", "i", "j").applyInPandas(compare, found)
 
 
+@tidy
 def near_duplicate_vectors(
     vectors: DataFrame, cosine: float = 0.95, block: int = 4096, max_pivots: int = 1024
 ) -> DataFrame:

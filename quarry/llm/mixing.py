@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from quarry.llm.running import running_total
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 
 def slot_shares(sources: DataFrame, period: int) -> DataFrame:
@@ -71,6 +71,7 @@ def edf_pattern(shares: DataFrame, period: int) -> DataFrame:
     )
 
 
+@tidy
 def mix_sources(
     docs: DataFrame,
     weights: dict[str, float] | None = None,

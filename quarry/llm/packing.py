@@ -16,9 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import map_batches
 from quarry.llm.running import running_total
 from quarry.llm.tokens import encoder, tokenizer_folder
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 END_ID = 2  # closes every document
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -46,7 +47,7 @@ def document_pieces(docs: DataFrame, capacity: int, folder: str | None = None) -
                     start = stop
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return map_batches(docs.select("doc_id", "text"), cut, PIECES, "doc_id")
 
 
 class OpenSequences:
@@ -120,12 +121,13 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
+@tidy
 def pack_documents(docs: DataFrame, capacity: int = 1024, folder: str | None = None) -> DataFrame:
     """Pack every row of ``docs`` (``doc_id``, ``text``) into sequences of ``capacity`` tokens.
 
     Returns one row per piece: ``PIECES`` with ``sequence_id`` and ``offset``, the piece's place
-    in its sequence. Sequences have no gaps. Repeated rows are packed as often as they occur,
-    and no rows give no rows.
+    in its sequence. Sequences have no gaps. Repeated rows and rows without a ``doc_id`` are
+    packed as often as they occur, and no rows give no rows.
     """
     pieces = cut_lineage(document_pieces(docs, capacity, folder))
     # At most one count per length.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 
 def ring_owners(spark: SparkSession, shards: int, virtual_nodes: int, positions: int) -> DataFrame:
@@ -117,6 +117,7 @@ def ring_placement(counts: DataFrame, shards: int, virtual_nodes: int, positions
     return parts.withColumn("first_slot", F.coalesce(F.sum(F.col("high") - F.col("low")).over(filled), F.lit(0)))
 
 
+@tidy
 def shard_documents(
     docs: DataFrame, shards: int = 24, virtual_nodes: int = 64, positions: int = 8192
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 HASH_SEED = 42
 _BITS = 64
@@ -115,6 +115,7 @@ def close_pairs(codes: DataFrame, max_bits: int, references: int = 12, crowd: in
     return compared.unionByName(chained).distinct()
 
 
+@tidy
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) whose fingerprints link.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import encoder, tokenizer_folder
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, tidy
 
 
 def token_lengths(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -25,6 +25,7 @@ def token_lengths(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return docs.select(count("text").alias("n_tokens"))
 
 
+@tidy
 def length_histogram(lengths: DataFrame, span: int = 256) -> DataFrame:
     """One row per encoded length, with what a context limit of that length would hold.
 

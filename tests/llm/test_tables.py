@@ -165,6 +165,14 @@ def test_packed_pieces_rebuild_their_documents(docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_keeps_rows_without_an_id(spark):
+    large = 2**60 + 1
+    table = spark.createDataFrame([(None, "a"), (large, "b"), (None, "a")], "doc_id long, text string").coalesce(1)
+    found = packing.pack_documents(table, capacity=64).collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 0, large]
+    assert sorted(r.offset for r in found) == [0, 2, 4] and len({r.sequence_id for r in found}) == 1
+
+
 def test_histogram_answers_every_limit(docs):
     lengths = [r.n_tokens for r in token_counts.token_lengths(docs).collect()]
     table = token_counts.length_histogram(token_counts.token_lengths(docs), span=7).collect()
@@ -198,5 +206,9 @@ def test_conversations_and_pages_with_odd_rows(spark):
     found = {r.conv_id: r for r in chat.conversation_digests(chat.format_conversations(table)).collect()}
     assert (found[1].n_turns, found[1].loss_chars, found[2].n_turns) == (3, 0, 1)
     assert chat.conversation_digests(chat.format_conversations(table.limit(0))).count() == 0
+    large = 2**60 + 1
+    unnamed = spark.createDataFrame([(None, 0, "user", "a"), (large, 0, "user", "b"), (None, 1, "user", "c")], table.schema)
+    found = chat.conversation_digests(chat.format_conversations(unnamed.coalesce(1))).collect()
+    assert {(r.conv_id, r.n_turns) for r in found} == {(None, 2), (large, 1)}
     pages = spark.createDataFrame([(1, "u", None), (1, "u", "<p>é x")], "page_id long, url string, html string")
     assert sorted((r.text, r.n_chars) for r in page_text.extract_pages(pages).collect()) == [("", 0), ("é x", 3)]
