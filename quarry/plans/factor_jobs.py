@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import factorization as fz
+from quarry.operators.similarity import similar_columns
 from quarry.sources.rating_files import accept_ratings, file_cells
 from quarry.sources.sinks import write_rmse_trace
 from quarry.sources.tables import read_table
@@ -44,6 +45,15 @@ def rating_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_cells(spark, data_dir)[0]
 
 
+@tidy
+def similar_products_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Write, for every rated product, the ``n`` products that users rate most alike."""
+    cells, _, _ = matrix_cells(spark, data_dir)
+    out = work_path(spark, "similar_products")
+    similar_columns(cells, n).withColumnRenamed("col_id", "product_id").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def _sides(fit: fz.Fit) -> DataFrame:
     return fit.rows.select(F.lit("row").alias("side"), "id", "features").unionByName(
         fit.cols.select(F.lit("col").alias("side"), "id", "features")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as its
+from quarry.operators.closed_itemsets import closed_itemsets
 from quarry.operators.rules import association_rules, suggest_items
 from quarry.sources.purchases import (
     attribute_baskets,
@@ -135,14 +136,13 @@ def brand_itemsets_job(spark: SparkSession, data_dir: str, s: float = 0.01) -> D
     return _attribute_itemsets(spark, data_dir, "brand", s)
 
 
-def shop_itemsets_job(spark: SparkSession, data_dir: str, s: float) -> DataFrame:
-    """Frequent product sets of every shop against the shop's own threshold, all in one pass.
+def shop_itemsets_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S) -> DataFrame:
+    """The closed frequent product sets of every shop, against the shop's own threshold.
 
-    A shop with very few receipts has threshold 1, and then every subset of each of its
-    receipts is frequent (2^n sets for n products). Choose ``s`` for shops that all have many.
+    Shops with few receipts have threshold 1, where listing all frequent sets would list every
+    subset of every receipt. Each frequent set lies within a closed one of the same support.
     """
-    baskets = shop_baskets(_lines(spark, data_dir))
-    return its.frequent_itemsets(baskets, s, group_cols=["shop_id"])
+    return closed_itemsets(shop_baskets(_lines(spark, data_dir)), s, ["shop_id"])
 
 
 def weekly_itemsets_job(spark: SparkSession, data_dir: str, s: float = 0.05) -> DataFrame:
