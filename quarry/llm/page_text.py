@@ -3,7 +3,8 @@
 Markup is stripped into lines, one per block element. The text lengths of a few successive
 lines are summed at every line: the sums surge where the article begins and dive where it ends,
 and the lines between are its text. Lines of menus, notices, adverts and other parts that say
-what they are count as empty, and so does link text, which fills lists of links.
+what they are count as empty, and so does link text, which fills lists of links. Text inside
+``<article>`` or ``<main>`` needs no surge.
 """
 
 from __future__ import annotations
@@ -114,23 +115,28 @@ class PageLines(HTMLParser):
                 self.length += len(data.strip())
 
 
+def window_sums(lengths: list[int]) -> list[int]:
+    return [sum(lengths[i : i + WIDTH]) for i in range(len(lengths))]
+
+
 def main_text(html: str | None) -> str:
-    """The article's lines, joined by ``\\n``; empty for a null or empty page or one without text."""
+    """The article's lines, joined by ``\n``; empty for a null or empty page or one without text."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
     lines = page.lines
-    marked = any(text and inside for text, _, inside in lines)
-    # Where a page marks its article, other lines are empty, and links inside are text.
-    lengths = [len(text) * inside if marked else n for text, n, inside in lines]
-    sums = [sum(lengths[i : i + WIDTH]) for i in range(len(lengths))]
-    # A marked article is one at any length. Otherwise the fullest lines always qualify.
-    surge = 0 if marked else min(SURGE, max(sums, default=0) - 1)
-    kept, within = [], False
-    for (text, _, inside), length, total in zip(lines, lengths, sums):
-        within = total > 0 if within else total > surge and length > 0
-        if text and within and (inside or not marked):
+    # Text that a page marks as an article is one at any length, links included. Teasers are marked
+    # as well, so all other text is judged too, as if the marked lines were not there.
+    marked = window_sums([len(text) for text, _, inside in lines if inside])
+    others = window_sums([length for _, length, inside in lines if not inside])
+    surge = min(SURGE, max(marked + others, default=0) - 1)  # the fullest lines always qualify
+    kept, within, totals = [], False, iter(others)
+    for text, length, inside in lines:
+        if not inside:
+            total = next(totals)
+            within = total > 0 if within else total > surge and length > 0
+        if text and (inside or within):
             kept.append(text)
     return "\n".join(kept)
 

@@ -140,3 +140,12 @@ def test_page_text_without_its_surroundings():
     marked = "<nav><a>x</a></nav><article><h1>T</h1><p>x<!-- c --><aside>no</aside><p>y &lt;b&gt;&#39;&nbsp;z</article><p>out"
     assert page_text.main_text(marked) == "T\nx\ny <b>' z"
     assert [page_text.main_text(x) for x in (None, "", "<p>", "plain", "<p>short")] == ["", "", "", "plain", "short"]
+
+
+def test_page_text_beside_teasers_marked_as_articles():
+    # Made up: the story lies in a <div>, and cards that lead to other pages are articles.
+    story = ["Title of the story", "A paragraph of the story that is long enough to be read for a while. " * 3, "The end."]
+    cards = "<article><h3><a>Other story</a></h3><p>Read it now</p></article>" * 2
+    page = f"{cards}<div><h1>{story[0]}</h1><p>{story[1]}</p>{cards}<p>{story[2]}</p></div>"
+    lines = page_text.main_text(page).split("\n")
+    assert [x for x in lines if x not in ("Other story", "Read it now")] == [x.strip() for x in story]
