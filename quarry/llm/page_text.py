@@ -1,15 +1,16 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped into lines, one per block element. The text lengths of a few successive
-lines are summed at every line: the sums surge where the article begins and dive where it ends,
-and the lines between are its text. Lines of menus, notices, adverts and other parts that say
-what they are count as empty, and so does link text, which fills lists of links. Text inside
+lines are summed at every line: they dive to zero between blocks of text, and the blocks where
+they surge are the article. Menus, notices, adverts and other parts that say what they are are left
+out beforehand, and link text, which fills lists of links, counts as empty. Text inside
 ``<article>`` or ``<main>`` needs no surge.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,9 +24,9 @@ BLOCKS = set(
     "tbody td tfoot th thead tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never part of an article.
+# Elements whose content is never part of an article. So are forms, unless they enclose it.
 ASIDES = set(
-    "aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object script select "
+    "aside audio button canvas datalist dialog footer head iframe map menu nav noscript object script select "
     "style svg template textarea title video".split()
 )
 ARTICLES = {"article", "main"}
@@ -55,7 +56,10 @@ def _names(attributes: list[tuple[str, str | None]]) -> Iterator[str]:
 
 
 class PageLines(HTMLParser):
-    """Collects ``[text, length outside links, in an article]`` for every line outside asides."""
+    """Collects ``(text, length outside links, in an article, form)`` for every line outside asides.
+
+    Forms are numbered from 1; ``form`` is 0 outside them.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -63,14 +67,18 @@ class PageLines(HTMLParser):
         self.aside = 0  # how many of them there are up to the outermost aside; 0 outside asides
         self.inside = 0  # articles around the current place
         self.links = 0
+        self.form = 0  # the outermost form around the current place
+        self.form_depth = 0  # how many elements there are up to that form
+        self.forms = 0
+        self.around: set[int] = set()  # forms with an article inside
         self.parts: list[str] = []
         self.length = 0
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[tuple[str, int, bool, int]] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text or self.aside:
-            self.lines.append((text, min(self.length, len(text)), self.inside > 0))
+        if text:
+            self.lines.append((text, min(self.length, len(text)), self.inside > 0, self.form))
         self.parts, self.length = [], 0
 
     def close_from(self, at: int) -> None:
@@ -80,6 +88,8 @@ class PageLines(HTMLParser):
         del self.open[at:]
         if self.aside > at:
             self.aside = 0
+        if self.form_depth > at:
+            self.form = self.form_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -93,6 +103,11 @@ class PageLines(HTMLParser):
         self.open.append(tag)
         self.inside += tag in ARTICLES
         self.links += tag == "a"
+        if tag == "form" and not self.form:
+            self.forms += 1
+            self.form, self.form_depth = self.forms, len(self.open)
+        if tag in ARTICLES and self.form and not self.aside:
+            self.around.add(self.form)
         if not self.aside and tag not in ARTICLES and tag not in ("html", "body"):
             names = set(_names(attrs)) if attrs else set()
             heads_site = not self.inside and (tag == "header" or names & HEADERS)
@@ -119,26 +134,46 @@ def window_sums(lengths: list[int]) -> list[int]:
     return [sum(lengths[i : i + WIDTH]) for i in range(len(lengths))]
 
 
+def article_lines(page: PageLines) -> list[tuple[str, int, bool]]:
+    """The lines without those of forms, except forms around an article or most of the page's text."""
+    held: Counter[int] = Counter()
+    for _, length, _, form in page.lines:
+        held[form] += length
+    enclosing = {0} | page.around | {form for form, length in held.items() if length > held[0]}
+    return [(text, length, inside) for text, length, inside, form in page.lines if form in enclosing]
+
+
+def surging(lengths: list[int], surge: int) -> list[bool]:
+    """Whether each line is in a block whose sums exceed ``surge`` somewhere.
+
+    Blocks begin and end with text, and ``WIDTH`` lines without any part them.
+    """
+    sums = window_sums(lengths)
+    found = [False] * len(lengths)
+    full = [i for i, length in enumerate(lengths) if length]
+    start = full[0] if full else 0
+    for at, following in zip(full, full[1:] + [len(lengths) + WIDTH]):
+        if following - at > WIDTH:
+            found[start : at + 1] = [max(sums[start : at + 1]) > surge] * (at + 1 - start)
+            start = following
+    return found
+
+
 def main_text(html: str | None) -> str:
-    """The article's lines, joined by ``\n``; empty for a null or empty page or one without text."""
+    """The article's lines, joined by ``\\n``; empty for a null or empty page or one without text."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = article_lines(page)
     # Text that a page marks as an article is one at any length, links included. Teasers are marked
     # as well, so all other text is judged too, as if the marked lines were not there.
-    marked = window_sums([len(text) for text, _, inside in lines if inside])
-    others = window_sums([length for _, length, inside in lines if not inside])
-    surge = min(SURGE, max(marked + others, default=0) - 1)  # the fullest lines always qualify
-    kept, within, totals = [], False, iter(others)
-    for text, length, inside in lines:
-        if not inside:
-            total = next(totals)
-            within = total > 0 if within else total > surge and length > 0
-        if text and (inside or within):
-            kept.append(text)
-    return "\n".join(kept)
+    marked = [len(text) for text, _, inside in lines if inside]
+    others = [length for _, length, inside in lines if not inside]
+    # The fullest lines always qualify.
+    surge = min(SURGE, max(window_sums(marked) + window_sums(others), default=0) - 1)
+    found = iter(surging(others, surge))
+    return "\n".join(text for text, _, inside in lines if inside or next(found))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -149,3 +149,17 @@ def test_page_text_beside_teasers_marked_as_articles():
     page = f"{cards}<div><h1>{story[0]}</h1><p>{story[1]}</p>{cards}<p>{story[2]}</p></div>"
     lines = page_text.main_text(page).split("\n")
     assert [x for x in lines if x not in ("Other story", "Read it now")] == [x.strip() for x in story]
+
+
+def test_page_text_keeps_short_lines_and_text_in_a_form_around_the_page():
+    # Made-up articles: short lines before the text and after an advert, and a form around everything.
+    long = "A paragraph that is long enough to be read for quite a while, since it goes on and on."
+    lines = ["Title", "By <a>Someone</a>", "1 May", "Rome", long, "The end."]
+    advert = "<div class=ad><p>Buy<p>this<p>now</div>"
+    links = "<ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul>"
+    story = "".join(f"<p>{x}</p>" for x in lines[:-1]) + advert + f"<p>{lines[-1]}</p>"
+    body = "\n".join(lines).replace("<a>", "").replace("</a>", "")
+    search = "<form><p>Search this site</form>"
+    assert page_text.main_text(f"<p>Site</p>{links}{search}{story}{links}") == body
+    for whole in (story, f"<article>{story}</article>"):
+        assert page_text.main_text(f"<form id=page>{links}{whole}{links}<button>Go</button></form>") == body
