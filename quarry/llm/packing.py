@@ -4,31 +4,52 @@ Whole pieces fill a sequence alone. For the rest, best fit decreasing only asks
 of each length there are, so the packing is planned on the counts: all pieces of one length are
 placed together, tightest open sequences first. The plan's size depends on the sequence length,
 not on the number of documents, and every piece then finds its place by its rank among the
-pieces of its length.
+pieces of its length. Pieces of one length are ranked in the order of their documents, and the
+sequences are numbered in the order of their first pieces, so an order given to the documents
+carries over to the sequences.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_batches
-from quarry.llm.running import running_total
 from quarry.llm.tokens import encoder, tokenizer_folder
+from quarry.operators.ordering import with_positions
 from quarry.session import cut_lineage, tidy
 
 END_ID = 2  # closes every document
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PLACE = ["file", "row"]  # of a document in the order of its table
+
+
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``PLACE``: its file and the row there, or else the row in the order of partitions.
+
+    A table that is read again comes in any order, but Spark numbers the files it writes in the
+    order of the rows.
+    """
+    try:
+        name = F.col("_metadata.file_name")
+        # Numbers have five digits or more, so longer names come later.
+        file = F.concat(F.lpad(F.length(name).cast("string"), 4, "0"), name)
+        return docs.select("*", file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:  # not a scan of Parquet files
+        return docs.select("*", F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
 
 
 def document_pieces(docs: DataFrame, capacity: int, folder: str | None = None) -> DataFrame:
     """Tokenize ``doc_id, text`` and cut documents longer than ``capacity``; see ``PIECES``.
 
-    Every piece but the first has ``capacity`` tokens. A null text is empty: one end token.
+    Every piece but the first has ``capacity`` tokens. A null text is empty: one end token. Each
+    piece also has the ``PLACE`` of its document.
     """
     folder = tokenizer_folder(folder)
     end = END_ID.to_bytes(4, "little")
@@ -37,17 +58,18 @@ def document_pieces(docs: DataFrame, capacity: int, folder: str | None = None) -
         encode = encoder(folder)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, *place in zip(batch["doc_id"], batch["text"], *(batch[c] for c in PLACE)):
                 ids = encode(text or "") + end
                 n = len(ids) // 4
                 stops = range(n % capacity or capacity, n + 1, capacity) if n > capacity else (n,)
                 start = 0
                 for piece, stop in enumerate(stops):
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop]), *place))
                     start = stop
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *PLACE])
 
-    return map_batches(docs.select("doc_id", "text"), cut, PIECES, "doc_id")
+    placed = in_stored_order(docs.select("doc_id", "text"))
+    return map_batches(placed, cut, f"{PIECES}, file string, row long", "doc_id")
 
 
 class OpenSequences:
@@ -126,24 +148,31 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, folder: str | None = N
     """Pack every row of ``docs`` (``doc_id``, ``text``) into sequences of ``capacity`` tokens.
 
     Returns one row per piece: ``PIECES`` with ``sequence_id`` and ``offset``, the piece's place
-    in its sequence. Sequences have no gaps. Repeated rows and rows without a ``doc_id`` are
-    packed as often as they occur, and no rows give no rows.
+    in its sequence. Sequences have no gaps and follow the stored order of ``docs``. Repeated rows
+    and rows without a ``doc_id`` are packed as often as they occur, and no rows give no rows.
     """
     pieces = cut_lineage(document_pieces(docs, capacity, folder))
     # At most one count per length.
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shorter = dict(zip(sorted(counts), accumulate((counts[n] for n in sorted(counts)), initial=0)))
     plan = docs.sparkSession.createDataFrame(
-        plan_packing(counts, capacity),
-        "length long, low long, high long, fit long, first_sequence long, base long",
+        [(*run, shorter[run[0]]) for run in plan_packing(counts, capacity)],
+        "length long, low long, high long, fit long, first_sequence long, base long, shorter long",
     )
-    ranked = running_total(pieces, "length", ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
-    nth = F.col("rank") - F.col("low")
-    return (
+    order = [F.col(c) for c in (*PLACE, "piece")]
+    ranked = with_positions(pieces, [F.col("length"), *order])
+    rank = F.col("pos") - 1 - F.col("shorter")
+    nth = rank - F.col("low")
+    packed = cut_lineage(
         ranked.join(F.broadcast(plan), "length")  # bounded by the capacity
-        .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
+        .where((rank >= F.col("low")) & (rank < F.col("high")))
         .select(
-            "doc_id", "piece", "start", "length", "ids_crc32",
-            (F.col("first_sequence") + F.floor(nth / F.col("fit"))).alias("sequence_id"),
+            *pieces.columns,
+            (F.col("first_sequence") + F.floor(nth / F.col("fit"))).alias("planned"),
             (F.col("base") + nth % F.col("fit") * F.col("length")).alias("offset"),
         )
     )
+    first = with_positions(packed.where("offset = 0").select("planned", *PLACE, "piece"), order)
+    return packed.join(first.select("planned", (F.col("pos") - 1).alias("sequence_id")), "planned").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
