@@ -115,7 +115,8 @@ def near_duplicate_vectors(
 
     Returns one row per input row: ``vec_id``; ``n_links``, the other vectors linked to it
     directly; ``component_id``, the smallest ``vec_id`` reachable by links; and ``kept``, whether
-    that is its own. Null, empty and zero vectors and those with a null or non-finite component
+    that is its own. Rows without a ``vec_id`` are kept only where no row of their component has
+    one. Null, empty and zero vectors and those with a null or non-finite component
     link with nothing. A shorter vector counts as ending in zeros. Equal vectors are compared
     once. Other columns are ignored.
 
@@ -126,22 +127,29 @@ def near_duplicate_vectors(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
     rows = vectors.select("vec_id", "embedding")
+    # Vectors are told apart by an id of their own, as a vec_id can be null or shared.
     distinct = cut_lineage(
-        rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+        rows.where(usable)
+        .groupBy("embedding")
+        .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    links = cut_lineage(link_counts(distinct, cosine, block, max_pivots))
+    links = cut_lineage(link_counts(distinct.drop("first_id"), cosine, block, max_pivots))
     groups = connected_components(
         links.select("id"), links.select(F.col("id").alias("src"), F.col("near").alias("dst"))
     )
-    linked = links.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id")
+    names = cut_lineage(
+        groups.join(distinct.select("id", "first_id"), "id").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    )
+    linked = links.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id").join(names, "component")
     found = distinct.join(linked, "id", "left").select(
         "embedding",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
+        F.coalesce("smallest", "first_id").alias("component_id"),
     )
     return rows.join(cut_lineage(found), "embedding", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
+        F.coalesce("component_id", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"),
     )

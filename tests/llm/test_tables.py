@@ -62,6 +62,16 @@ def test_vectors_link_like_brute_force(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_without_an_id_link_others(spark):
+    rows = [(None, [1.0, 0.0]), (7, [1.0, 0.01]), (5, [1.0, 0.02]), (None, [0.0, 1.0]), (9, [-1.0, 0.0]), (9, [-1.0, 0.01])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = embeddings.near_duplicate_vectors(table).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [(None, 2, 5, False), (7, 2, 5, False), (5, 2, 5, True), (None, 0, None, True), (9, 1, 9, True), (9, 1, 9, True)],
+        key=repr,
+    )
+
+
 def test_fingerprints_connect_the_same_in_small_and_crowded_buckets(spark):
     rng = random.Random(8)
     codes = set()
