@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import embeddings, language, mixing, packing, page_text, quality, sharding, simhash, token_counts
+from quarry.llm import embeddings, language, mixing, packing, page_text, quality, quality_model, sharding, simhash, token_counts
+from quarry.session import cut_lineage, tidy
 from quarry.sources.tables import read_table
 
 
@@ -71,3 +72,25 @@ def packed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, tokens and truncated tokens of the corpus for every context limit."""
     return token_counts.length_histogram(token_counts.token_lengths(read_table(spark, data_dir, "documents")))
+
+
+@tidy
+def quality_scores_job(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality scores of every document, learned from four fifths of the labelled ones.
+
+    ``held_out`` marks the documents that nothing was learned from, and ``predicted`` is 1 for scores
+    of ``threshold`` or more.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    measured = cut_lineage(
+        docs.select(
+            "doc_id", held_out.alias("held_out"), quality_model.document_statistics(F.col("text")).alias("statistics")
+        )
+    )
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    labelled = cut_lineage(measured.where("not held_out").join(labels, "doc_id").select("statistics", "quality"))
+    score = quality_model.fit_quality(labelled).score(F.col("statistics"))
+    return cut_lineage(measured.select("doc_id", "held_out", score.alias("score"))).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )
