@@ -5,12 +5,13 @@ A basket table has one row per basket: ``basket_id`` and ``items``, an array of
 support ratio ``s``, an itemset is frequent when at least ``T = max(1, floor(s * N))`` baskets
 contain all of its items.
 
-Mining is level-wise and runs on the exploded form ``(group..., basket_id, item)``:
+Mining is level-wise:
 
 * level 1 counts single items and prunes every basket to its frequent items;
-* level k extends each frequent (k-1)-set found in a basket by every larger item of the same
-  basket (an equi-join on the basket), drops sets with an infrequent (k-1)-subset (Apriori
-  candidates, a semi-join), and counts with a partial-then-final aggregation.
+* level k grows each frequent (k-1)-set found in a basket by every later item of that basket. The
+  later items travel with the set, so this takes no join. Sets with an infrequent (k-1)-subset are
+  dropped (Apriori candidates, a semi-join), the others counted with a partial-then-final
+  aggregation, and only occurrences of frequent sets are stored for the next level.
 
 Group columns let one set of jobs mine every shop, week or SON chunk at once, each against its
 own threshold, instead of looping over groups on the driver. Sets of one level are checkpointed
@@ -22,7 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,13 +68,20 @@ def _keep_frequent(counts: DataFrame, threshold, group_cols: Sequence[str]) -> D
     )
 
 
-def _extend(occurrences: DataFrame, basket_items: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Grow each set found in a basket by every larger item of that basket."""
-    right = basket_items.select(*group_cols, BASKET, F.col(ITEM).alias("_next"))
-    return (
-        occurrences.join(right, [*group_cols, BASKET])
-        .where(F.col("_next") > F.element_at(ITEMS, -1))
-        .select(*group_cols, BASKET, F.concat(ITEMS, F.array("_next")).alias(ITEMS))
+def _singles(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Every item of every basket as a set of one, with the basket's later items as ``_rest``."""
+    sorted_items = baskets.select(*group_cols, F.array_sort(ITEMS).alias("_all"))
+    return sorted_items.select(*group_cols, "_all", F.posexplode("_all").alias("_at", ITEM)).select(
+        *group_cols, F.array(ITEM).alias(ITEMS), F.expr("slice(_all, _at + 2, size(_all))").alias("_rest")
+    )
+
+
+def _grown(occurrences: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Grow each set found in a basket by every later item of that basket."""
+    return occurrences.select(*group_cols, ITEMS, "_rest", F.posexplode("_rest").alias("_at", "_next")).select(
+        *group_cols,
+        F.concat(ITEMS, F.array("_next")).alias(ITEMS),
+        F.expr("slice(_rest, _at + 2, size(_rest))").alias("_rest"),
     )
 
 
@@ -139,47 +147,47 @@ def _empty_itemsets(spark: SparkSession, group_fields, item_type) -> DataFrame:
 
 @tidy
 def mine_levelwise(
-    basket_items: DataFrame,
+    baskets: DataFrame,
     threshold,
     group_cols: Sequence[str] = (),
     max_size: int | None = None,
 ) -> DataFrame:
-    """Every frequent set (up to ``max_size`` items) of the exploded baskets.
+    """Every frequent set (up to ``max_size`` items) of the baskets, which should be a stored table.
 
     ``threshold`` is an ``int`` or a table ``(group..., min_count)``. Returns
     ``(group..., items, size, support)``.
     """
     g = list(group_cols)
-    e = basket_items.select(*g, BASKET, ITEM)
+    e = explode_baskets(baskets, g)
     item_type = e.schema[ITEM].dataType
     group_fields = [e.schema[c] for c in g]
     counts = e.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias(SUPPORT))
     level = cut_lineage(
         _keep_frequent(counts, threshold, g).select(*g, F.array(ITEM).alias(ITEMS), SUPPORT)
     )
-    if level.count() == 0:
+    if level.isEmpty():
         return _empty_itemsets(e.sparkSession, group_fields, item_type)
     levels = [level]
-    pruned = e.join(level.select(*g, F.col(ITEMS)[0].alias(ITEM)), [*g, ITEM], "left_semi").persist()
-    occurrences = pruned.select(*g, BASKET, F.array(ITEM).alias(ITEMS))
-    held = [pruned]
+    pruned = (
+        e.join(level.select(*g, F.col(ITEMS)[0].alias(ITEM)), [*g, ITEM], "left_semi")
+        .groupBy(*g, BASKET)
+        .agg(F.collect_list(ITEM).alias(ITEMS))
+        .where(F.size(ITEMS) > 1)
+    )
+    occurrences = _singles(cut_lineage(pruned), g)
     k = 2
     while max_size is None or k <= max_size:
-        grown = _extend(occurrences, pruned, g)
+        grown = _grown(occurrences, g)
         if k >= 3:
-            grown = grown.join(candidates_from(level, k, g), [*g, ITEMS], "left_semi")
-        grown = grown.persist()
-        held.append(grown)
+            grown = grown.join(cut_lineage(candidates_from(level, k, g)), [*g, ITEMS], "left_semi")
         level = cut_lineage(_keep_frequent(_count_sets(grown, g), threshold, g))
-        if level.count() == 0:
+        if level.isEmpty():
             break
         levels.append(level)
-        occurrences = grown.join(level.select(*g, ITEMS), [*g, ITEMS], "left_semi")
-        if len(held) > 2:
-            held.pop(1).unpersist()
+        if k != max_size:
+            going = grown.where(F.size("_rest") > 0)
+            occurrences = cut_lineage(going.join(level.select(*g, ITEMS), [*g, ITEMS], "left_semi"))
         k += 1
-    for df in held:
-        df.unpersist()
     return _union_levels(levels, g, item_type)
 
 
@@ -207,10 +215,9 @@ def prune_baskets(baskets: DataFrame, s: float) -> DataFrame:
 
 def subset_counts(baskets: DataFrame, k: int) -> DataFrame:
     """Every size-``k`` set contained in at least one basket, with its basket count."""
-    e = explode_baskets(baskets).select(BASKET, ITEM)
-    occurrences = e.select(BASKET, F.array(ITEM).alias(ITEMS))
+    occurrences = _singles(baskets)
     for _ in range(k - 1):
-        occurrences = _extend(occurrences, e, ())
+        occurrences = _grown(occurrences)
     return _count_sets(occurrences, ()).select(ITEMS, F.lit(k).alias("size"), SUPPORT)
 
 
@@ -224,10 +231,12 @@ def itemset_counts(baskets: DataFrame, s: float, k: int) -> DataFrame:
     return subset_counts(prune_baskets(baskets, s), k)
 
 
+@tidy
 def apriori_candidates(baskets: DataFrame, s: float, k: int = 3) -> DataFrame:
     """Size-``k`` sets whose every (k-1)-subset is frequent, occurring or not."""
+    baskets = cut_lineage(baskets.select(BASKET, ITEMS))
     _, t = _threshold(baskets, s, ())
-    below = mine_levelwise(explode_baskets(baskets), t, (), max_size=k - 1)
+    below = mine_levelwise(baskets, t, (), max_size=k - 1)
     prev = below.where(F.col("size") == k - 1).select(ITEMS)
     return candidates_from(prev, k).select(ITEMS, F.lit(k).alias("size"))
 
@@ -247,50 +256,65 @@ def _chunk_thresholds(baskets: DataFrame, s: float, chunks: int) -> tuple[DataFr
     return spark.createDataFrame(rows, schema), t
 
 
+@tidy
 def son_candidates(baskets: DataFrame, s: float, chunks: int = 4) -> DataFrame:
     """SON pass 1: sets frequent within some chunk ``basket_id mod chunks``, scaled to its size.
 
     A set that fails its scaled threshold in every chunk totals fewer than ``T`` baskets, so
     every globally frequent set is a candidate. All chunks are mined in the same jobs.
     """
-    with_chunk = baskets.withColumn("_chunk", F.pmod(F.col(BASKET), F.lit(chunks)))
-    thresholds, _ = _chunk_thresholds(baskets, s, chunks)
-    local = mine_levelwise(explode_baskets(with_chunk, ["_chunk"]), thresholds, ["_chunk"])
+    chunk = F.pmod(F.col(BASKET), F.lit(chunks)).alias("_chunk")
+    with_chunk = cut_lineage(baskets.select(BASKET, ITEMS, chunk))
+    thresholds, _ = _chunk_thresholds(with_chunk, s, chunks)
+    local = mine_levelwise(with_chunk, thresholds, ["_chunk"])
     return local.select(ITEMS, "size").distinct()
 
 
+def _signature(items: str) -> Column:
+    """A bit per item, so that a set's bits are all among those of any basket that holds it."""
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(x), F.lit(64)).cast("int"))
+    return F.aggregate(items, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseOR(bit(x)))
+
+
+@tidy
 def candidate_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """SON pass 2: exact support over all baskets of every candidate set.
+    """Exact support over all baskets of every distinct set in ``candidates`` (``items``).
 
-    Candidates must be closed under subsets, as the output of :func:`son_candidates` is: then a
-    candidate of size k is found in a basket by extending its (k-1)-prefix found there.
+    An index leads from each candidate's rarest item to the candidate, so a basket is only compared
+    with candidates whose rarest item it holds. Any sets may be given, with or without their
+    subsets. Sets that no basket holds have support 0, and every basket holds the empty set.
     """
-    cands = cut_lineage(candidates.select(ITEMS, F.size(ITEMS).cast("int").alias("size")))
-    sizes = sorted(r[0] for r in cands.select("size").distinct().collect())
-    e = explode_baskets(baskets).select(BASKET, ITEM)
-    counted = []
-    held = []
-    occurrences = None
-    for k in range(1, (sizes[-1] if sizes else 0) + 1):
-        level_cands = cands.where(F.col("size") == k).select(ITEMS)
-        if k == 1:
-            found = e.select(BASKET, F.array(ITEM).alias(ITEMS))
-        else:
-            found = _extend(occurrences, e, ())
-        found = found.join(level_cands, ITEMS, "left_semi").persist()
-        held.append(found)
-        counted.append(_count_sets(found, ()))
-        occurrences = found
-    if not counted:
-        return cands.select(ITEMS, "size", F.lit(0).cast("bigint").alias(SUPPORT)).limit(0)
-    counts = counted[0]
-    for c in counted[1:]:
-        counts = counts.unionByName(c)
-    counts = cut_lineage(counts)
-    for df in held:
-        df.unpersist()
-    return cands.join(counts, ITEMS, "left").select(
-        ITEMS, "size", F.coalesce(SUPPORT, F.lit(0).cast("bigint")).alias(SUPPORT)
+    baskets = cut_lineage(baskets.select(ITEMS))
+    cands = cut_lineage(candidates.select(ITEMS).distinct().withColumn("_id", F.monotonically_increasing_id()))
+    named = cands.select("_id", F.explode(ITEMS).alias(ITEM))
+    uses = (
+        baskets.select(F.explode(ITEMS).alias(ITEM))
+        .join(named.select(ITEM).distinct(), ITEM, "left_semi")
+        .groupBy(ITEM)
+        .agg(F.count(F.lit(1)).alias("_uses"))
+    )
+    # A candidate with an item that no basket holds leads nowhere.
+    rarest = named.join(uses, ITEM, "left").groupBy("_id").agg(
+        F.min(F.struct(F.coalesce("_uses", F.lit(0)).alias("uses"), ITEM)).alias("_rarest")
+    )
+    index = cut_lineage(
+        cands.join(rarest.where("_rarest.uses > 0"), "_id").select(
+            F.col(f"_rarest.{ITEM}").alias(ITEM), "_id", F.col(ITEMS).alias("_set"), _signature(ITEMS).alias("_bits")
+        )
+    )
+    found = (
+        baskets.withColumn("_held", _signature(ITEMS))
+        .select(ITEMS, "_held", F.explode(ITEMS).alias(ITEM))
+        .join(index, ITEM)
+        .where(F.col("_bits").bitwiseAND(F.col("_held")) == F.col("_bits"))
+        .where(F.size(F.array_except("_set", ITEMS)) == 0)
+    )
+    counts = found.groupBy("_id").agg(F.count(F.lit(1)).alias(SUPPORT))
+    none = F.when(F.size(ITEMS) == 0, F.lit(baskets.count())).otherwise(F.lit(0))
+    return cut_lineage(
+        cands.join(counts, "_id", "left").select(
+            ITEMS, F.size(ITEMS).cast("int").alias("size"), F.coalesce(SUPPORT, none).cast("bigint").alias(SUPPORT)
+        )
     )
 
 
@@ -303,13 +327,17 @@ def _fpgrowth(baskets: DataFrame, n: int, t: int) -> DataFrame:
     model = FPGrowth(itemsCol=ITEMS, minSupport=(t - 0.5) / n, minConfidence=1.0).fit(
         baskets.select(ITEMS)
     )
-    return model.freqItemsets.select(
-        F.array_sort("items").alias(ITEMS),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias(SUPPORT),
+    # Every use of the model's table would mine again.
+    return cut_lineage(
+        model.freqItemsets.select(
+            F.array_sort("items").alias(ITEMS),
+            F.size("items").cast("int").alias("size"),
+            F.col("freq").cast("bigint").alias(SUPPORT),
+        )
     )
 
 
+@tidy
 def frequent_itemsets(
     baskets: DataFrame,
     s: float,
@@ -329,11 +357,12 @@ def frequent_itemsets(
     group_fields = [baskets.schema[c] for c in g]
     if g and method != "apriori":
         raise ValueError("grouped mining uses method='apriori'")
+    baskets = cut_lineage(baskets.select(*g, BASKET, ITEMS))
     n, t = _threshold(baskets, s, g)
     if method == "apriori":
         if n == 0:
             return _empty_itemsets(baskets.sparkSession, group_fields, item_type)
-        return mine_levelwise(explode_baskets(baskets, g), t, g, max_size=max_size)
+        return mine_levelwise(baskets, t, g, max_size=max_size)
     if method == "son":
         cands = son_candidates(baskets, s, chunks)
         if max_size is not None:
@@ -414,7 +443,7 @@ def sampled_frequent_itemsets(
     sample = baskets.where(F.pmod(F.xxhash64(BASKET), F.lit(scale)) < int(fraction * scale))
     n_s = sample.count()
     t_s = max(1, int(math.floor(slack * float(s) * n_s)))
-    local = cut_lineage(mine_levelwise(explode_baskets(sample), t_s).select(ITEMS, "size"))
+    local = cut_lineage(mine_levelwise(sample, t_s).select(ITEMS, "size"))
     sizes = [r[0] for r in local.select("size").distinct().collect()]
     every_item = explode_baskets(baskets).select(ITEM).distinct()
     border = every_item.join(

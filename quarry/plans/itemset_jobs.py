@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import itemsets as its
 from quarry.operators.closed_itemsets import closed_itemsets
 from quarry.operators.rules import association_rules, suggest_items
+from quarry.sources.basket_files import read_id_baskets
 from quarry.sources.purchases import (
     attribute_baskets,
     distinct_lines,
@@ -86,6 +87,17 @@ def candidate_support_job(
     return its.candidate_support(baskets, its.son_candidates(baskets, s, chunks))
 
 
+@tidy
+def given_sets_support_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many receipts hold all products of each set that the integer basket files list.
+
+    Buyers and promotions name sets of products in such files; the counts tell which of them
+    customers really take together.
+    """
+    given = read_id_baskets(read_table(spark, data_dir, "basket_text")).select("items")
+    return its.candidate_support(_baskets(spark, data_dir), given)
+
+
 def frequent_itemsets_job(
     spark: SparkSession, data_dir: str, s: float = DEFAULT_S, method: str = "fpgrowth"
 ) -> DataFrame:

@@ -64,7 +64,8 @@ def tidy(job: Callable) -> Callable:
 
     ``job`` returns a DataFrame or a tuple with some. Tables that these still read stay; an
     enclosing ``tidy`` function removes them once its own result does without them. Nothing else
-    may hold on to a table that ``job`` has stored.
+    may hold on to a table that ``job`` has stored. A result made from an RDD doesn't tell what it
+    reads, so then all tables stay.
     """
 
     @wraps(job)
@@ -77,7 +78,7 @@ def tidy(job: Callable) -> Callable:
             _stored.reset(token)
         frames = [r for r in (result if isinstance(result, tuple) else (result,)) if isinstance(r, DataFrame)]
         read = {file.rsplit("/", 2)[-2] for df in frames for file in df.inputFiles()}
-        needed = [path for path in stored if path.rsplit("/", 1)[-1] in read]
+        needed = [path for path in stored if path.rsplit("/", 1)[-1] in read or any(map(_reads_rdd, frames))]
         for path in set(stored) - set(needed):
             _remove_folder(frames[0].sparkSession, path)
         if (outer := _stored.get()) is not None:
@@ -87,6 +88,11 @@ def tidy(job: Callable) -> Callable:
     return run
 
 
+def _reads_rdd(df: DataFrame) -> bool:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return any(leaves.apply(i).nodeName() in ("LogicalRDD", "ExternalRDD", "Scan ExistingRDD") for i in range(leaves.size()))
+
+
 def _remove_folder(spark: SparkSession, path: str) -> None:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

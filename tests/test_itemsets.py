@@ -131,3 +131,28 @@ def test_order_and_top_pairs(spark):
 def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "basket_id bigint, items array<bigint>")
     assert its.frequent_itemsets(df, 0.1).count() == 0
+
+
+def test_support_of_any_given_sets(spark):
+    rng = random.Random(11)
+    baskets = [rng.sample(range(1, 25), rng.randint(0, 12)) for _ in range(200)] + [list(range(1, 400)), []]
+    # Not closed under subsets, with repeats, the empty set and unknown items.
+    given = [sorted(rng.sample(range(1, 25), rng.randint(1, 6))) for _ in range(150)]
+    given += [given[0], [], [1, 999], [999], list(range(1, 300)), list(range(1, 401))]
+    candidates = spark.createDataFrame([(g, 1) for g in given], "items array<bigint>, support int")
+    rows = its.candidate_support(baskets_df(spark, baskets), candidates).collect()
+    held = [set(b) for b in baskets]
+    assert len(rows) == len({tuple(g) for g in given})
+    assert {tuple(r["items"]): (r["size"], r["support"]) for r in rows} == {
+        tuple(g): (len(g), sum(b.issuperset(g) for b in held)) for g in given
+    }
+    assert as_dict(its.candidate_support(baskets_df(spark, [[1, 2]] * 2), candidates.limit(0))) == {}
+
+
+def test_sample_that_misses_a_set_is_followed_by_full_mining(spark):
+    rng = random.Random(2)
+    baskets = [rng.sample(range(1, 9), rng.randint(1, 5)) for _ in range(300)]
+    df = baskets_df(spark, baskets)
+    # Without slack downwards, a small sample misses sets near the threshold.
+    for slack in (0.5, 1.6):
+        assert as_dict(its.sampled_frequent_itemsets(df, 0.1, 0.3, slack)) == brute_force(baskets, 0.1)

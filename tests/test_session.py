@@ -51,3 +51,11 @@ def test_clustering_files_leaves_its_outputs(spark, tmp_path):
     labelled = cure_files(spark, lines, 2, 2, 0.2, f"{tmp_path}/out")
     assert labelled.count() == 20 and len(folders(spark) - before) == 1
     assert sorted(os.listdir(tmp_path / "out")) == ["assignments", "quarantine", "representatives"]
+
+
+def test_tables_behind_an_rdd_stay(spark):
+    @tidy
+    def job():
+        return cut_lineage(spark.range(5)).rdd.map(lambda r: (r.id * 2,)).toDF(["id"])
+
+    assert sorted(r.id for r in job().collect()) == [0, 2, 4, 6, 8]
