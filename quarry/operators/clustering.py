@@ -14,9 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import sq_distance
-from quarry.operators.graph import connected_components
 from quarry.operators.ordering import with_positions
-from quarry.operators.spanning_tree import joined_blocks, minimum_spanning_tree
+from quarry.operators.spanning_tree import (
+    boxes_above,
+    joined_blocks,
+    minimum_spanning_tree,
+    point_boxes,
+    tile_points,
+    tree_height,
+)
 from quarry.session import cut_lineage, tidy
 
 
@@ -36,21 +42,6 @@ def _offsets(dim: int) -> Column:
     )
 
 
-def initial_radius(points: DataFrame, dim: int) -> float:
-    """A first search radius near the typical spacing: (bulk volume / points)^(1/dim).
-
-    The bulk extent comes from the 1st and 99th percentiles, so far outliers do not inflate it.
-    """
-    cols = [F.col("coords")[d].alias(f"c{d}") for d in range(dim)]
-    sample = points.select(*cols)
-    qs = sample.approxQuantile([f"c{d}" for d in range(dim)], [0.01, 0.99], 0.001)
-    n = max(points.count(), 1)
-    extent = 1.0
-    for lo, hi in qs:
-        extent *= max(hi - lo, 1e-9)
-    return max((extent / n) ** (1.0 / dim), 1e-9)
-
-
 def cut_tree(points: DataFrame, tree: DataFrame, k: int) -> DataFrame:
     """Single-linkage clusters of distinct points: drop the ``k - 1`` longest tree edges.
 
@@ -154,51 +145,12 @@ def isolated_points(points: DataFrame, r: float, m: int, dim: int) -> DataFrame:
 def linkage_cut(points: DataFrame, d: float, dim: int) -> DataFrame:
     """Clusters of the graph linking rows at most ``d`` apart, numbered by smallest point.
 
-    Points are gathered in cells whose diagonal is ``d``, so those of one cell are all linked and
-    cells are the vertices of the graph. The boxes around two cells' points mostly tell whether
-    the cells link; points are compared only where the boxes leave it open.
+    Points joined by steps of at most ``d`` are also joined by such edges of the minimum spanning tree.
     """
-    side = float(d) / math.sqrt(dim) * (1 - 1e-12)
-    reach = range(-math.ceil(math.sqrt(dim)), math.ceil(math.sqrt(dim)) + 1)
-    distinct = cut_lineage(
-        distinct_points(points).withColumn("cell", F.array(*_cells(F.col("coords"), F.lit(side), dim)))
-    )
-    axes = range(dim)
-    boxes = cut_lineage(
-        distinct.groupBy("cell").agg(
-            F.min("point_id").alias("id"),
-            F.array(*[F.min(F.col("coords")[i]) for i in axes]).alias("low"),
-            F.array(*[F.max(F.col("coords")[i]) for i in axes]).alias("high"),
-        )
-    )
-    ahead = [o for o in itertools.product(reach, repeat=dim) if o > (0,) * dim]
-    offsets = F.array(*[F.array(*[F.lit(o) for o in offset]) for offset in ahead])
-    near = boxes.select("id", "cell", "low", "high", F.explode(offsets).alias("o")).select(
-        "id", F.col("cell").alias("home"), "low", "high", F.zip_with("cell", "o", lambda c, o: c + o).alias("cell")
-    )
-    other = boxes.select("cell", F.col("id").alias("other"), F.col("low").alias("olow"), F.col("high").alias("ohigh"))
-    gaps = [F.greatest(F.lit(0.0), F.col("olow")[i] - F.col("high")[i], F.col("low")[i] - F.col("ohigh")[i]) for i in axes]
-    spans = [F.greatest(F.col("ohigh")[i] - F.col("low")[i], F.col("high")[i] - F.col("olow")[i]) for i in axes]
-    limit = float(d) * float(d)
-    pairs = cut_lineage(
-        near.join(other, "cell")
-        .withColumns({"least": sum(g * g for g in gaps), "most": sum(s * s for s in spans)})
-        .where(F.col("least") <= limit)
-        .select("id", "home", "other", "cell", (F.col("most") <= limit).alias("sure"))
-    )
-    left = distinct.select(F.col("cell").alias("home"), "coords")
-    right = distinct.select("cell", F.col("coords").alias("ocoords"))
-    compared = (
-        pairs.where("not sure")
-        .join(left, "home")
-        .join(right, "cell")
-        .where(sq_distance("coords", "ocoords", dim) <= limit)
-        .select("id", "other")
-        .distinct()
-    )
-    edges = pairs.where("sure").select("id", "other").unionByName(compared)
-    comps = connected_components(boxes.select("id"), edges.select(F.col("id").alias("src"), F.col("other").alias("dst")))
-    labelled = distinct.join(boxes.select("cell", "id"), "cell").join(comps, "id").select("coords", "component")
+    distinct = cut_lineage(distinct_points(points))
+    short = minimum_spanning_tree(distinct, dim).where(F.col("d2") <= float(d) * float(d))
+    comps = joined_blocks(distinct.select(F.col("point_id").alias("id")), short)
+    labelled = distinct.join(comps.select(F.col("id").alias("point_id"), "component"), "point_id")
     clusters = number_clusters(labelled, "component")
     return points.select("point_id", "coords").join(
         clusters.select("coords", F.col("cluster_id").cast("bigint").alias("cluster_id")), "coords"
@@ -214,55 +166,58 @@ def cluster_centroids(members: DataFrame, dim: int) -> DataFrame:
 
 
 @tidy
-def cluster_distances(members: DataFrame, dim: int) -> DataFrame:
+def cluster_distances(members: DataFrame, dim: int, block: int = 256) -> DataFrame:
     """Single-linkage distance of every pair of clusters ``a < b``: their closest members.
 
-    Every pair of clusters searches with its own radius, doubled until some pair of members
-    lies within it; pairs are only formed between points of the two clusters concerned.
+    Every cluster has a tree of boxes over blocks of its points. All pairs of clusters go down their
+    two trees together: a pair of boxes is dropped when its gap exceeds a distance known to occur
+    between the two clusters. Points are compared at the bottom, where they may still be the closest.
     """
-    pts = cut_lineage(members.select(F.col("point_id").alias("id"), "coords", F.col("cluster_id").alias("comp")))
-    clusters = [r[0] for r in pts.select("comp").distinct().collect()]
-    spark = pts.sparkSession
-    todo = cut_lineage(
-        spark.createDataFrame(
-            [(a, b, 0) for a in clusters for b in clusters if a < b], "ca bigint, cb bigint, level int"
-        )
-    )
-    h0 = initial_radius(pts, dim)
-    results = []
-    while todo.count() > 0:
-        radius = F.lit(float(h0)) * F.pow(F.lit(2.0), F.col("level"))
-        active = [r[0] for r in todo.select("level").distinct().collect()]
-        right = pts.select(
-            F.explode(F.array(*[F.lit(int(l)) for l in active])).alias("level"),
-            F.col("id").alias("rid"), F.col("coords").alias("rc"), F.col("comp").alias("rcomp"),
-        ).withColumn("cell", F.array(*_cells(F.col("rc"), radius, dim)))
-        both = todo.select("ca", "cb", "level").unionByName(todo.select(F.col("cb").alias("ca"), F.col("ca").alias("cb"), "level"))
-        left = (
-            pts.join(both, pts.comp == both.ca)
-            .select("ca", "cb", "level", "id", "coords", F.array(*_cells(F.col("coords"), radius, dim)).alias("home"),
-                    F.explode(_offsets(dim)).alias("off"))
-            .select("ca", "cb", "level", "id", "coords", F.zip_with("home", "off", lambda c, o: c + o).alias("cell"))
-            .where(F.col("ca") < F.col("cb"))
-        )
-        pairs = left.join(right.withColumnRenamed("rcomp", "cb"), ["level", "cell", "cb"])
-        d2 = sq_distance("coords", "rc", dim)
-        found = (
-            pairs.where(d2 <= radius * radius)
-            .groupBy("ca", "cb")
-            .agg(F.min(d2).alias("d2"))
-        )
-        found = cut_lineage(found)
-        results.append(found)
-        todo = cut_lineage(
-            todo.join(found, ["ca", "cb"], "left_anti").select("ca", "cb", (F.col("level") + 1).alias("level"))
+    placed = tile_points(members.select("cluster_id", "coords"), dim, block)
+    leaves = cut_lineage(point_boxes(placed, dim, ("cluster_id",)))
+
+    def side(boxes: DataFrame, name: str) -> DataFrame:
+        columns = {"cluster_id": "cluster", "place": "place", "up": "up", "low": "low", "high": "high", "member": "member"}
+        return boxes.select(*[F.col(old).alias(f"{new}_{name}") for old, new in columns.items()])
+
+    def gap(low: str, high: str, other_low: str, other_high: str) -> Column:
+        """Squared distance of two boxes."""
+        apart = [
+            F.greatest(F.lit(0.0), F.col(other_low)[i] - F.col(high)[i], F.col(low)[i] - F.col(other_high)[i])
+            for i in range(dim)
+        ]
+        return sum(x * x for x in apart) * (1 - 1e-12)
+
+    clusters = ["cluster_a", "cluster_b"]
+    pairs = None
+    for level in range(tree_height(leaves), -1, -1):
+        boxes = cut_lineage(boxes_above(leaves, level, dim, ("cluster_id",)))
+        a, b = side(boxes, "a"), side(boxes, "b")
+        if pairs is None:
+            tried = a.join(b, F.col("cluster_a") < F.col("cluster_b"))  # one row per pair to report
+        else:
+            above = pairs.select(*clusters, F.col("place_a").alias("up_a"), F.col("place_b").alias("up_b"))
+            tried = a.join(above, ["cluster_a", "up_a"]).join(b, ["cluster_b", "up_b"])
+        tried = cut_lineage(
+            tried.withColumns({"least": gap("low_a", "high_a", "low_b", "high_b"), "seen": sq_distance("member_a", "member_b", dim)})
         )
-    out = spark.createDataFrame([], "ca bigint, cb bigint, d2 double")
-    for r in results:
-        out = out.unionByName(r)
-    return out.select(
-        F.col("ca").alias("cluster_a"), F.col("cb").alias("cluster_b"), F.sqrt("d2").alias("distance")
+        bound = tried.groupBy(*clusters).agg(F.min("seen").alias("bound"))
+        pairs = cut_lineage(tried.join(bound, clusters).where(F.col("least") <= F.col("bound")))
+
+    points = placed.select("cluster_id", "place", "coords")
+    left = pairs.join(
+        points.select(F.col("cluster_id").alias("cluster_a"), F.col("place").alias("place_a"), F.col("coords").alias("p")),
+        ["cluster_a", "place_a"],
+    ).where(gap("p", "p", "low_b", "high_b") <= F.col("bound"))
+    right = pairs.select(*clusters, "place_a", "place_b", "low_a", "high_a", "bound").join(
+        points.select(F.col("cluster_id").alias("cluster_b"), F.col("place").alias("place_b"), F.col("coords").alias("q")),
+        ["cluster_b", "place_b"],
+    ).where(gap("q", "q", "low_a", "high_a") <= F.col("bound"))
+    keys = [*clusters, "place_a", "place_b"]
+    closest = left.select(*keys, "p").join(right.select(*keys, "q"), keys).groupBy(*clusters).agg(
+        F.min(sq_distance("p", "q", dim)).alias("d2")
     )
+    return cut_lineage(closest.select(*clusters, F.sqrt("d2").alias("distance")))
 
 
 @tidy

@@ -13,12 +13,19 @@ from quarry.session import cut_lineage, tidy, work_path
 DATASET_DIMS = {"bands": 2, "rings": 2, "blobs3d": 3}
 
 
+def usable_points(points: DataFrame) -> DataFrame:
+    """``points`` with ``usable``: whether all coordinates are finite and as many as their set has."""
+    dims = F.create_map(*[F.lit(x) for item in DATASET_DIMS.items() for x in item])
+    finite = F.forall("coords", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return points.withColumn("usable", F.coalesce(finite & (F.size("coords") == dims[F.col("dataset")]), F.lit(False)))
+
+
 def dataset_points(
     spark: SparkSession, data_dir: str, dataset: str, dim: int, sample_only: bool
 ) -> DataFrame:
-    """``(point_id, coords)`` of one point set with exactly ``dim`` coordinates."""
-    pts = read_table(spark, data_dir, "points").where(
-        (F.col("dataset") == dataset) & (F.size("coords") == dim)
+    """``(point_id, coords)`` of one point set, with exactly ``dim`` finite coordinates."""
+    pts = usable_points(read_table(spark, data_dir, "points")).where(
+        F.col("usable") & (F.col("dataset") == dataset) & (F.size("coords") == dim)
     )
     if sample_only:
         pts = pts.where(F.col("in_sample"))
@@ -55,19 +62,14 @@ def cure_rings_job(
     return labels.select("point_id", F.col("cluster_id").cast("int"), "distance")
 
 
-def _valid_points(points: DataFrame) -> DataFrame:
-    dims = F.create_map(*[x for kv in DATASET_DIMS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return points.where(F.col("coords").isNotNull() & (F.size("coords") == dims[F.col("dataset")]))
-
-
 def quarantined_points(points: DataFrame) -> DataFrame:
-    """Rows with null coordinates or a coordinate count other than their set's."""
-    return points.join(_valid_points(points).select("point_id"), "point_id", "left_anti")
+    """Rows with null or non-finite coordinates or a coordinate count other than their set's."""
+    return usable_points(points).where("not usable").drop("usable")
 
 
 def cure_all_sets(points: DataFrame, k: int, n: int, alpha: float) -> DataFrame:
     """CURE on every point set separately: ``(point_id, dataset, cluster_id, distance)``."""
-    valid = cut_lineage(_valid_points(points).select("point_id", "dataset", "coords", "in_sample"))
+    valid = cut_lineage(usable_points(points).where("usable").select("point_id", "dataset", "coords", "in_sample"))
     out = None
     for dataset in sorted(r[0] for r in valid.select("dataset").distinct().collect()):
         dim = DATASET_DIMS[dataset]
@@ -129,18 +131,16 @@ def isolated_points_job(
     """
     out_dir = out_dir or work_path(spark, "isolated_points")
     points = read_table(spark, data_dir, "points")
-    dims = F.create_map(*[F.lit(x) for item in DATASET_DIMS.items() for x in item])
-    finite = F.forall("coords", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.coalesce(finite & (F.size("coords") == dims[F.col("dataset")]), F.lit(False))
-    points.where(~usable).write.parquet(f"{out_dir}/quarantine")
+    quarantined_points(points).write.parquet(f"{out_dir}/quarantine")
+    usable = usable_points(points).where("usable").drop("usable")
     found = None
     for dataset, dim in DATASET_DIMS.items():
-        own = cl.isolated_points(points.where(usable & (F.col("dataset") == dataset)), r, m, dim)
+        own = cl.isolated_points(usable.where(F.col("dataset") == dataset), r, m, dim)
         own = own.select("point_id", F.lit(dataset).alias("dataset"), "neighbours")
         found = own if found is None else found.unionByName(own)
     found.write.parquet(f"{out_dir}/isolated")
     isolated = spark.read.parquet(f"{out_dir}/isolated")
-    points.where(usable).join(isolated, ["point_id", "dataset"], "left_anti").select(*points.columns).write.parquet(
+    usable.join(isolated, ["point_id", "dataset"], "left_anti").select(*points.columns).write.parquet(
         f"{out_dir}/cleaned"
     )
     return isolated

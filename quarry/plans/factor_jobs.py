@@ -13,7 +13,7 @@ from quarry.operators.similarity import similar_columns
 from quarry.sources.rating_files import accept_ratings, file_cells
 from quarry.sources.sinks import write_rmse_trace
 from quarry.sources.tables import read_table
-from quarry.sources.text import read_lines_in_order
+from quarry.sources.text import read_delivered_files, read_lines_in_order
 from quarry.session import completed_attempt, tidy, work_path
 
 # Events are ordered by when they were given, then ingested, then by id.
@@ -212,21 +212,33 @@ def write_rmse_trace_job(
 
 
 def _file_matrix(
-    spark: SparkSession, data_dir: str, shape: tuple[int, int] | None, out_dir: str
+    lines: DataFrame, n_cols: int, n_rows: int | None, out_dir: str
 ) -> tuple[DataFrame, int, int]:
-    """Cells of the rating files within ``shape``; rejected lines go to ``out_dir/quarantine``.
+    """Cells of rating file lines within the shape; rejected lines go to ``out_dir/quarantine``.
 
-    By default the shape comes from the largest accepted row id and the catalog.
+    By default there are as many rows as the largest accepted row id.
     """
-    ratings = accept_ratings(read_table(spark, data_dir, "rating_text"), f"{out_dir}/quarantine")
-    if shape is None:
-        rows = ratings.agg(F.max("row_id")).first()[0]
-        shape = (int(rows or 0), int(read_table(spark, data_dir, "catalog").agg(F.max("product_id")).first()[0] or 0))
-    n_rows, n_cols = shape
+    ratings = accept_ratings(lines, f"{out_dir}/quarantine")
+    if n_rows is None:
+        n_rows = int(ratings.agg(F.max("row_id")).first()[0] or 0)
     cells = file_cells(ratings).where((F.col("row_id") <= n_rows) & (F.col("col_id") <= n_cols))
     return cells, n_rows, n_cols
 
 
+def _delivered_matrix(
+    spark: SparkSession, data_dir: str, shape: tuple[int, int] | None, out_dir: str
+) -> tuple[DataFrame, int, int]:
+    """Cells of the delivered rating files; by default the catalog says how many columns there are."""
+    n_rows, n_cols = shape or (None, int(read_table(spark, data_dir, "catalog").agg(F.max("product_id")).first()[0] or 0))
+    return _file_matrix(read_table(spark, data_dir, "rating_text"), n_cols, n_rows, out_dir)
+
+
+def _write_als_trace(spark: SparkSession, matrix: tuple[DataFrame, int, int], rank: int, iterations: int, reg: float, out_dir: str) -> DataFrame:
+    trace = fz.als_factorize(*matrix, rank, iterations, reg).trace_frame(spark)
+    write_rmse_trace(trace, f"{out_dir}/trace")
+    return trace
+
+
 @tidy
 def als_trace_job(
     spark: SparkSession,
@@ -242,10 +254,26 @@ def als_trace_job(
     Writes the trace as text and the rejected lines as a table under ``out_dir``.
     """
     out_dir = out_dir or work_path(spark, "als_trace")
-    cells, n_rows, n_cols = _file_matrix(spark, data_dir, shape, out_dir)
-    trace = fz.als_factorize(cells, n_rows, n_cols, rank, iterations, reg).trace_frame(spark)
-    write_rmse_trace(trace, f"{out_dir}/trace")
-    return trace
+    return _write_als_trace(spark, _delivered_matrix(spark, data_dir, shape, out_dir), rank, iterations, reg, out_dir)
+
+
+@tidy
+def factorize_rating_files(
+    spark: SparkSession,
+    paths: list[str],
+    n_cols: int,
+    out_dir: str,
+    n_rows: int | None = None,
+    rank: int = 2,
+    iterations: int = 5,
+    reg: float = 0.01,
+) -> DataFrame:
+    """Ridge ALS over the rating files at ``paths``, later ones newer; the first line of each is a header.
+
+    Returns and writes the same as :func:`als_trace_job`.
+    """
+    lines = read_delivered_files(spark, paths, header=True)
+    return _write_als_trace(spark, _file_matrix(lines, n_cols, n_rows, out_dir), rank, iterations, reg, out_dir)
 
 
 @tidy
@@ -262,7 +290,7 @@ def uv_trace_job(
     Writes the trace as text and the rejected lines as a table under ``out_dir``.
     """
     out_dir = out_dir or work_path(spark, "uv_trace")
-    cells, n_rows, n_cols = _file_matrix(spark, data_dir, shape, out_dir)
+    cells, n_rows, n_cols = _delivered_matrix(spark, data_dir, shape, out_dir)
     trace = fz.uv_factorize(cells, n_rows, n_cols, rank, iterations).trace_frame(spark)
     write_rmse_trace(trace.where(F.col("rmse").isNotNull()), f"{out_dir}/trace")
     return trace

@@ -94,7 +94,8 @@ def given_sets_support_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Buyers and promotions name sets of products in such files; the counts tell which of them
     customers really take together.
     """
-    given = read_id_baskets(read_table(spark, data_dir, "basket_text")).select("items")
+    lines = read_table(spark, data_dir, "basket_text").where(F.startswith("file_name", F.lit("baskets/ids/")))
+    given = read_id_baskets(lines).select("items")
     return its.candidate_support(_baskets(spark, data_dir), given)
 
 

@@ -47,12 +47,12 @@ def write_lines(lines: DataFrame, order_by: list[Column], path: str) -> None:
     lines.orderBy(*order_by).select("line").write.text(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files at ``path`` (a file, folder or pattern), with file and position.
+def read_text_lines(spark: SparkSession, path: str | list[str], header: bool = False) -> DataFrame:
+    """Lines of the text files at ``path`` (files, folders or patterns), with file and position.
 
     Returns ``(line_id, file_name, line_no, line)`` as the file readers expect, and any partition
-    columns of the folder. ``file_name`` is the file's full path and ``line_no`` counts from 1. A
-    line ends at a line feed, with one carriage return before it. Large files are split: a
+    columns of the folder. ``file_name`` is the file's full path and ``line_no`` counts from 1, or
+    with ``header`` from 0, so that the first line of every file is line 0. A line ends at a line feed, with one carriage return before it. Large files are split: a
     split's lines are numbered where they are read, after those of the file's earlier splits.
     """
     raw = spark.read.option("lineSep", "\n").text(path).withColumns(
@@ -67,7 +67,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = (
         raw.groupBy("file_name", "_start")
         .agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .select("file_name", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+        .select("file_name", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + int(not header)).alias("_shift"))
     )
     return (
         raw.join(splits, ["file_name", "_start"])
@@ -76,6 +76,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_delivered_files(spark: SparkSession, paths: list[str], header: bool = False) -> DataFrame:
+    """:func:`read_text_lines` of single files given in the order of their delivery, oldest first.
+
+    ``file_name`` begins with the file's number in ``paths``, so later files sort after earlier ones.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    whole = [jvm.org.apache.hadoop.fs.Path(path) for path in paths]
+    names = [path.getFileSystem(conf).makeQualified(path).toUri().getRawPath() for path in whole]
+    # One row per given path.
+    order = spark.createDataFrame(list(zip(names, range(len(names)))), "_path string, _number long")
+    lines = read_text_lines(spark, paths, header).withColumn("_path", F.regexp_replace("file_name", "^[A-Za-z0-9+.-]+:(//[^/]*)?", ""))
+    numbered = F.concat(F.lpad(F.col("_number").cast("string"), 12, "0"), F.lit(" "), "file_name")
+    return lines.join(F.broadcast(order), "_path").withColumn("file_name", numbered).drop("_path", "_number")
+
+
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Read a text folder back as ``(line_no, line)`` with line_no following file order.
 
