@@ -153,7 +153,43 @@ def test_sources_stay_within_one_block_of_their_weights(spark):
             assert abs(taken[name] - (slot + 1) * weight / 9) < 1.7  # one block, and weights in whole slots
 
 
+def earliest_deadline_first(quotas, period):
+    """``(source, block)`` of every slot of one period, by trying all released blocks."""
+    taken = dict.fromkeys(quotas, 0)
+    for slot in range(period):
+        due = [
+            (-(-(n + 1) * period // quotas[s]), s) for s, n in taken.items() if n * period // quotas[s] <= slot
+        ]
+        source = min(due)[1]
+        yield source, taken[source]
+        taken[source] += 1
+
+
+def test_one_large_source_keeps_its_share(spark):
+    """One source has 90% of the weight, and 19 share the rest."""
+    weights = {f"s{i:02}": 0.9 if i == 0 else 0.1 / 19 for i in range(20)}
+    table = spark.createDataFrame(list(weights.items()), "key string, weight double")
+    shares = mixing.slot_shares(table)
+    quotas = {r.key: r.quota for r in shares.collect()}
+    rows = sorted(mixing.edf_pattern(shares).collect(), key=lambda r: r["at"])
+    period = rows[0].period
+    assert [r["at"] for r in rows] == list(range(period))
+    assert [(r.key, r.nth) for r in rows] == list(earliest_deadline_first(quotas, period))
+    taken = Counter()
+    for slot, row in enumerate(rows * 10, 1):
+        taken[row.key] += 1
+        assert all(abs(taken[s] - slot * w) < 1 for s, w in weights.items())
+
+
+def test_thousands_of_sources_are_scheduled(spark):
+    table = spark.range(2000).select(F.col("id").cast("string").alias("key"), (1 / (F.col("id") + 1)).alias("weight"))
+    rows = mixing.edf_pattern(mixing.slot_shares(table)).collect()
+    assert len({r.key for r in rows}) == 2000 and len({r["at"] for r in rows}) == rows[0].period
+    assert all(r.nth * r.period // r.quota <= r["at"] < -(-(r.nth + 1) * r.period // r.quota) for r in rows)
+
+
 def test_mixing_keeps_every_row(docs):
+    docs = docs.withColumnsRenamed({"rank": "key", "n_words": "nth"}).withColumn("at", F.lit(1))
     found = mixing.mix_sources(docs)
     assert found.select(*docs.columns).exceptAll(docs).count() == 0 and found.count() == docs.count()
     assert mixing.mix_sources(docs.limit(0)).count() == 0
