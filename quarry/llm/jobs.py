@@ -5,7 +5,7 @@ A data folder holds ``documents``, ``embeddings``, ``pages`` and ``conversations
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import embeddings, language, mixing, packing, page_text, quality, quality_model, sharding, simhash, token_counts
@@ -18,13 +18,18 @@ def duplicate_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def _held_out() -> Column:
+    """Whether a document is kept from learning: a fifth of all, by their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def document_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones.
 
     ``held_out`` marks the documents that nothing was learned from.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = _held_out()
     references = language.reference_texts(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify_language(F.col("text"), references).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
@@ -82,10 +87,9 @@ def quality_scores_job(spark: SparkSession, data_dir: str, threshold: float = 0.
     of ``threshold`` or more.
     """
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     measured = cut_lineage(
         docs.select(
-            "doc_id", held_out.alias("held_out"), quality_model.document_statistics(F.col("text")).alias("statistics")
+            "doc_id", _held_out().alias("held_out"), quality_model.document_statistics(F.col("text")).alias("statistics")
         )
     )
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")

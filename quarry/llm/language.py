@@ -8,42 +8,42 @@ over a text finds its phrases; many texts are parsed side by side.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SPACE, OTHER = 0, 1  # codes: everything but letters, and letters that no reference has
-STRIDE = 2048  # texts are parsed in pieces of this many characters; a cut can split one phrase
+STRIDE = 8192  # longer texts are parsed in pieces of this many characters side by side
 
 
-def reference_texts(labelled: DataFrame, texts: int = 32, chars_each: int = 1000) -> list[tuple[str, str]]:
+def reference_texts(labelled: DataFrame, texts: int = 64, characters: int = 32_000) -> list[tuple[str, str]]:
     """``(lang, reference)`` per language of ``labelled``, most frequent language first.
 
-    A reference joins the beginnings of at most ``texts`` documents, picked by a hash of
-    ``doc_id``; ``texts * chars_each`` bounds its length. ``labelled`` has ``doc_id, text, lang``;
-    rows without a language or text teach nothing.
+    A reference joins whole documents, picked by a hash, until they have ``characters`` or are
+    ``texts``. Documents longer than ``characters`` only serve where a language has too few others.
+    ``labelled`` has ``doc_id, text, lang``; rows without a language or text teach nothing.
     """
-    rows = labelled.where("lang is not null").withColumn("_h", F.xxhash64("doc_id"))
-    picked = (
-        rows.groupBy("lang", F.pmod("_h", F.lit(texts)).alias("_part"))
-        .agg(F.min("_h").alias("_h"), F.count(F.lit(1)).alias("n"))
-        .select("lang", "_h", "n")
-    )
-    sample = rows.select("lang", "_h", F.substring("text", 1, chars_each).alias("text"))
+    rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("_h"))
+    ranked = F.struct(F.greatest(F.lit(characters), F.length("text")).alias("over"), F.col("_h").alias("h"), F.length("text").alias("n"))
+    picked = rows.groupBy("lang", F.pmod("_h", F.lit(texts)).alias("_part")).agg(F.min(ranked).alias("pick"), F.count(F.lit(1)).alias("docs"))
     # One row per language and part: bounded by the parameters and the number of languages.
-    found = sample.join(F.broadcast(picked), ["lang", "_h"]).where("text is not null").collect()
-    by_lang: dict[str, dict[int, tuple[int, str]]] = {}
-    for r in found:
-        held = by_lang.setdefault(r["lang"], {})
-        held[r["_h"]] = max(held.get(r["_h"], (0, "")), (r["n"], r["text"]))
-    ranked = sorted(by_lang.items(), key=lambda kv: (-sum(n for n, _ in kv[1].values()), kv[0]))
-    return [(lang, " ".join(text for _, (_, text) in sorted(held.items()))) for lang, held in ranked]
+    whole = Window.partitionBy("lang")
+    before = whole.orderBy("pick").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = (
+        picked.select("lang", "pick", F.sum("docs").over(whole).alias("docs"), F.coalesce(F.sum("pick.n").over(before), F.lit(0)).alias("so_far"))
+        .where(F.col("so_far") < characters)
+        .select("lang", F.col("pick.h").alias("_h"), "docs")
+    )
+    found = rows.join(F.broadcast(chosen), ["lang", "_h"]).dropDuplicates(["lang", "_h"]).orderBy(F.desc("docs"), "lang", "_h")
+    references: dict[str, list[str]] = {}
+    for row in found.collect():
+        references.setdefault(row["lang"], []).append(row["text"])
+    return [(lang, " ".join(held)) for lang, held in references.items()]
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -76,36 +76,68 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return step
 
 
+def packed_rows(rows: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse rows laid over each other in one line of cells: ``(begin, owner, value)``.
+
+    Row ``r`` has ``value[begin[r] + column]`` where ``owner`` of that cell is ``r``, and nothing elsewhere.
+    """
+    begin = np.zeros(len(rows), np.int64)
+    taken = bytearray(2 * width + sum(map(len, rows)))
+    cells: list[tuple[int, int, int]] = []
+    at = free = width
+    # The fullest rows look for room first, and rows of one entry fill what is left.
+    for r in sorted(range(len(rows)), key=lambda r: -len(rows[r])):
+        columns = list(rows[r])
+        if len(columns) == 1:
+            while taken[free]:
+                free += 1
+            start = free - columns[0]
+        else:
+            while any(taken[at + column] for column in columns):
+                at += 1
+            start = at
+        if max(at, free) + 2 * width > len(taken):
+            taken.extend(bytes(len(taken)))
+        begin[r] = start
+        for column, value in rows[r].items():
+            taken[start + column] = 1
+            cells.append((start + column, r, value))
+    size = max(at, free) + 2 * width
+    owner, value = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    if cells:
+        where, who, what = np.array(cells).T
+        owner[where], value[where] = who, what
+    return begin, owner, value
+
+
 class CrossParser:
     """Counts the phrases of many texts against several references at once."""
 
     def __init__(self, references: list[str]) -> None:
-        joined = "".join(references).lower()
-        letters = Counter(c for c in joined if c.isalpha())
-        alphabet = [c for c, _ in letters.most_common(250)]  # codes are single bytes
-        self.codes = np.fromiter((OTHER * chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
-        for code, letter in enumerate(alphabet, OTHER + 1):
-            self.codes[ord(letter)] = code
-        width = len(alphabet) + 2
-        tables, self.starts, self.bits = [], [], []
-        offset = 0
+        letters = sorted({c for text in references for c in text.lower() if c.isalpha()})
+        self.codes = np.fromiter((OTHER * chr(i).isalpha() for i in range(0x110000)), np.int32, 0x110000)
+        self.codes[[ord(c) for c in letters]] = np.arange(OTHER + 1, OTHER + 1 + len(letters))
+        width = OTHER + 1 + len(letters)
+        # States are numbered through all references; ``roots`` are where phrases begin.
+        begins, owners, values, firsts, self.roots, self.bits = [], [], [], [], [], []
+        states = cells = 0
         for text in references:
             codes = self.encode(text)
-            states = suffix_automaton(codes.tolist())
-            # An entry holds the next state's row, doubled, plus 1 where a phrase begins: at state
-            # 0, and where a match can't go on with this character.
-            restart = np.full(width, 2 * offset + 1, np.int32)
-            for code, state in states[0].items():
-                restart[code] = 2 * (offset + state * width) + 1
-            table = np.tile(restart, (len(states), 1))
-            for state, steps in enumerate(states[1:], 1):
-                for code, target in steps.items():
-                    table[state, code] = 2 * (offset + target * width)
-            tables.append(table.ravel())
-            self.starts.append(offset)
+            steps = suffix_automaton(codes.tolist())
+            begin, owner, value = packed_rows(steps, width)
+            first = np.full(width, states, np.int32)
+            first[list(steps[0])] = np.array(list(steps[0].values()), np.int32) + states
+            begins.append(begin + cells)
+            owners.append(np.where(owner < 0, owner, owner + states))
+            values.append(value + states)
+            firsts.append(first)
+            self.roots.append(states)
             self.bits.append(np.log2(len(codes) + 1))
-            offset += table.size
-        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+            states, cells = states + len(steps), cells + len(owner)
+        none = [np.zeros(0, np.int32)]
+        self.begin, self.owner, self.value = (np.concatenate(x or none) for x in (begins, owners, values))
+        self.first = np.concatenate(firsts or none)
+        self.first_at = np.arange(len(references))[:, None] * width
 
     def encode(self, text: str) -> np.ndarray:
         """Letter codes of ``text`` in lower case, each run of other characters as one space."""
@@ -116,22 +148,43 @@ class CrossParser:
         keep[0] = True
         return codes[keep]
 
-    def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases needed, by reference and text."""
-        pieces = [(i, t[at : at + STRIDE]) for i, t in enumerate(texts) for at in range(0, len(t), STRIDE)]
-        pieces.sort(key=lambda p: -len(p[1]))
-        owner = np.array([i for i, _ in pieces], np.int64)
-        sizes = np.array([len(p) for _, p in pieces], np.int64)
-        grid = np.zeros((int(sizes[0]) if len(sizes) else 0, len(pieces)), np.uint8)
-        for column, (_, piece) in enumerate(pieces):
+    def parse(self, pieces: list[np.ndarray], state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases begun in each piece and the last state, from ``state``, by reference and piece.
+
+        Pieces come in order of falling length.
+        """
+        sizes = np.array([len(p) for p in pieces])
+        grid = np.zeros((int(sizes.max(initial=0)), len(pieces)), np.int32)
+        for column, piece in enumerate(pieces):
             grid[: len(piece), column] = piece
-        row = np.repeat(np.array(self.starts, np.int64)[:, None], len(pieces), axis=1)
-        begun = np.zeros(row.shape, np.int64)
+        roots = np.array(self.roots)[:, None]
+        state, begun = state.copy(), np.zeros(state.shape, np.int64)
         live = np.searchsorted(-sizes, -np.arange(len(grid)), side="left")
         for codes, n in zip(grid, live.tolist()):
-            entry = self.table[row[:, :n] + codes[:n]]
-            begun[:, :n] += entry & 1
-            row[:, :n] = entry >> 1
+            here, codes = state[:, :n], codes[:n]
+            cell = self.begin.take(here) + codes
+            goes_on = self.owner.take(cell) == here
+            # A phrase begins at its reference's root, and where the last one can't go on.
+            begun[:, :n] += ~goes_on | (here == roots)
+            state[:, :n] = np.where(goes_on, self.value.take(cell), self.first.take(self.first_at + codes))
+        return begun, state
+
+    def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Phrases needed, by reference and text."""
+        pieces = [(i, at, t[at : at + STRIDE]) for i, t in enumerate(texts) for at in range(0, len(t), STRIDE)]
+        owner, begins = (np.array([p[k] for p in pieces], np.int64) for k in (0, 1))
+        shape = (len(self.roots), len(pieces))
+        start = np.repeat(np.array(self.roots, np.int64).reshape(-1, 1), len(pieces), axis=1)
+        begun, end = np.zeros(shape, np.int64), start.copy()
+        todo = np.arange(len(pieces))
+        while len(todo):
+            todo = todo[np.argsort([-len(pieces[p][2]) for p in todo], kind="stable")]
+            begun[:, todo], end[:, todo] = self.parse([pieces[p][2] for p in todo], start[:, todo])
+            # A piece goes on where the one before it ended; most end alike however they started.
+            later = np.flatnonzero(begins > 0)
+            later = later[(start[:, later] != end[:, later - 1]).any(axis=0)]
+            start[:, later] = end[:, later - 1]
+            todo = later
         return np.stack([np.bincount(owner, b, len(texts)) for b in begun])
 
 

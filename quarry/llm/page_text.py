@@ -2,9 +2,11 @@
 
 Markup is stripped into lines, one per block element. The text lengths of a few successive
 lines are summed at every line: they dive to zero between blocks of text, and the blocks where
-they surge are the article. Menus, notices, adverts and other parts that say what they are are left
-out beforehand, and link text, which fills lists of links, counts as empty. Text inside
-``<article>`` or ``<main>`` needs no surge.
+they surge are the article. Link text, which fills lists of links, counts as empty.
+
+What a page says of its parts adds weight. Text inside ``<article>`` or ``<main>`` counts double,
+links included, and every such element is judged by itself, so that teasers must surge as well.
+Parts named like menus, notices or adverts are left out, unless they hold most of the text around.
 """
 
 from __future__ import annotations
@@ -32,13 +34,16 @@ ASIDES = set(
 ARTICLES = {"article", "main"}
 # Words in a class, id or role that mark such content in any other element.
 ASIDE_NAMES = set(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr menu "
+    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr menu "
     "modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted recommended "
-    "related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar "
+    "related search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
-HEADERS = {"header", "masthead"}  # of the site, unless inside an article
+COMMENT_NAMES = set("comment comments discussion disqus replies respond".split())
+HEADERS = {"header", "masthead"}  # of the site, unless inside an article ...
+TITLED = set("article content entry page post story".split())  # ... or named after one
+MOST = 4  # times the text around it that a part must hold to be no aside
 SURGE = 80  # characters in a few lines that make an article
 WIDTH = 3  # lines summed at a time
 _CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
@@ -50,46 +55,45 @@ def _names(attributes: list[tuple[str, str | None]]) -> Iterator[str]:
     for key, value in attributes:
         if key in ("class", "id", "role") and value:
             for name in value.lower().split():
-                words = re.split(r"[^a-z]+", name)
-                if words[0] not in ("has", "no", "with"):
-                    yield from words
+                for word in re.split(r"[^a-z]+", name):
+                    if word in ("has", "no", "with"):
+                        break
+                    yield word
 
 
 class PageLines(HTMLParser):
-    """Collects ``(text, length outside links, in an article, form)`` for every line outside asides.
+    """Collects ``(text, length outside links, article, part)`` for every line outside asides.
 
-    Forms are numbered from 1; ``form`` is 0 outside them.
+    ``article`` numbers the innermost article around a line and ``part`` the innermost form or element
+    named like an aside; both are 0 outside them.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[str] = []  # elements around the current place
+        self.open: list[tuple[str, int, int]] = []  # elements around the current place: tag, article, part
         self.aside = 0  # how many of them there are up to the outermost aside; 0 outside asides
-        self.inside = 0  # articles around the current place
         self.links = 0
-        self.form = 0  # the outermost form around the current place
-        self.form_depth = 0  # how many elements there are up to that form
-        self.forms = 0
-        self.around: set[int] = set()  # forms with an article inside
+        self.articles = 0
+        self.around = [0]  # the part around each part
+        self.enclosing = {0}  # parts with an article inside
         self.parts: list[str] = []
         self.length = 0
-        self.lines: list[tuple[str, int, bool, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
+
+    def place(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (0, 0)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, min(self.length, len(text)), self.inside > 0, self.form))
+            self.lines.append((text, min(self.length, len(text)), *self.place()))
         self.parts, self.length = [], 0
 
     def close_from(self, at: int) -> None:
-        for tag in self.open[at:]:
-            self.inside -= tag in ARTICLES
-            self.links -= tag == "a"
+        self.links -= sum(tag == "a" for tag, _, _ in self.open[at:])
         del self.open[at:]
         if self.aside > at:
             self.aside = 0
-        if self.form_depth > at:
-            self.form = self.form_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -98,30 +102,38 @@ class PageLines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if self.open and tag in _CLOSED_BY.get(self.open[-1], ()):
+        if self.open and tag in _CLOSED_BY.get(self.open[-1][0], ()):
             self.close_from(len(self.open) - 1)
-        self.open.append(tag)
-        self.inside += tag in ARTICLES
+        article, part = self.place()
+        names = set(_names(attrs)) if attrs and tag not in ("html", "body") else set()
+        comment = bool(names & COMMENT_NAMES)
+        if not self.aside and not comment and tag in ARTICLES:
+            self.articles += 1
+            article = self.articles
+            while part not in self.enclosing:
+                self.enclosing.add(part)
+                part = self.around[part]
+            part = self.place()[1]
+        elif not self.aside:
+            heads_site = not article and (tag == "header" or names & HEADERS and not names & TITLED)
+            if tag == "form" or heads_site or names & ASIDE_NAMES:
+                self.end_line()
+                self.around.append(part)
+                part = len(self.around) - 1
+        self.open.append((tag, article, part))
         self.links += tag == "a"
-        if tag == "form" and not self.form:
-            self.forms += 1
-            self.form, self.form_depth = self.forms, len(self.open)
-        if tag in ARTICLES and self.form and not self.aside:
-            self.around.add(self.form)
-        if not self.aside and tag not in ARTICLES and tag not in ("html", "body"):
-            names = set(_names(attrs)) if attrs else set()
-            heads_site = not self.inside and (tag == "header" or names & HEADERS)
-            if tag in ASIDES or heads_site or names & ASIDE_NAMES or any(k == "hidden" for k, _ in attrs):
-                self.aside = len(self.open)
+        if not self.aside and (tag in ASIDES or comment or any(k == "hidden" for k, _ in attrs)):
+            self.aside = len(self.open)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
+        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if tag in BLOCKS or at is not None and self.open[at][2] != (self.open[at - 1][2] if at else 0):
             self.end_line()
-        if tag in self.open:
-            self.close_from(len(self.open) - 1 - self.open[::-1].index(tag))
+        if at is not None:
+            self.close_from(at)
 
     def handle_data(self, data: str) -> None:
         if not self.aside:
@@ -134,13 +146,16 @@ def window_sums(lengths: list[int]) -> list[int]:
     return [sum(lengths[i : i + WIDTH]) for i in range(len(lengths))]
 
 
-def article_lines(page: PageLines) -> list[tuple[str, int, bool]]:
-    """The lines without those of forms, except forms around an article or most of the page's text."""
+def article_lines(page: PageLines) -> list[tuple[str, int, int]]:
+    """The lines without those of parts that are asides: text, length and article."""
     held: Counter[int] = Counter()
-    for _, length, _, form in page.lines:
-        held[form] += length
-    enclosing = {0} | page.around | {form for form, length in held.items() if length > held[0]}
-    return [(text, length, inside) for text, length, inside, form in page.lines if form in enclosing]
+    for _, length, _, part in page.lines:
+        held[part] += length
+    kept = {0}
+    for part, outer in enumerate(page.around[1:], 1):  # outer parts have smaller numbers
+        if outer in kept and (part in page.enclosing or held[part] > MOST * held[outer]):
+            kept.add(part)
+    return [(text, length, article) for text, length, article, part in page.lines if part in kept]
 
 
 def surging(lengths: list[int], surge: int) -> list[bool]:
@@ -166,14 +181,17 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = article_lines(page)
-    # Text that a page marks as an article is one at any length, links included. Teasers are marked
-    # as well, so all other text is judged too, as if the marked lines were not there.
-    marked = [len(text) for text, _, inside in lines if inside]
-    others = [length for _, length, inside in lines if not inside]
+    # Lines of one article follow each other, whatever lies between them.
+    together: dict[int, list[int]] = {}
+    for at, (_, _, article) in enumerate(lines):
+        together.setdefault(article, []).append(at)
+    lengths = {
+        article: [2 * len(lines[at][0]) if article else lines[at][1] for at in places] for article, places in together.items()
+    }
     # The fullest lines always qualify.
-    surge = min(SURGE, max(window_sums(marked) + window_sums(others), default=0) - 1)
-    found = iter(surging(others, surge))
-    return "\n".join(text for text, _, inside in lines if inside or next(found))
+    surge = min(SURGE, max((s for x in lengths.values() for s in window_sums(x)), default=0) - 1)
+    kept = {at for article, places in together.items() for at, ok in zip(places, surging(lengths[article], surge)) if ok}
+    return "\n".join(text for at, (text, _, _) in enumerate(lines) if at in kept)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

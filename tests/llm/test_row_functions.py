@@ -107,16 +107,19 @@ def test_fingerprint_equals_counting_bit_by_bit():
     assert simhash.text_fingerprint(None, 3) == 0
 
 
-def test_cross_parsing_takes_the_longest_match_each_time():
+def test_cross_parsing_takes_the_longest_match_each_time(monkeypatch):
+    monkeypatch.setattr(language, "STRIDE", 32)  # most texts are parsed in pieces
     rng = random.Random(6)
-    references = ["".join(rng.choice("ab c") for _ in range(200)), "".join(rng.choice("abd") for _ in range(90))]
+    many = "".join(chr(0x4E00 + i) for i in range(400))  # more letters than a byte has values
+    references = ["".join(rng.choice("ab c") for _ in range(200)), "".join(rng.choice("abd" + many) for _ in range(900)), ""]
     parser = language.CrossParser(references)
-    texts = ["".join(rng.choice("abcd e") for _ in range(rng.randint(1, 80))) for _ in range(40)]
+    texts = ["".join(rng.choice("abcd e" + many[:9]) for _ in range(rng.randint(0, 300))) for _ in range(40)]
+    texts += [references[0] * 2, references[1], "ж" * 50]
     codes = [parser.encode(t) for t in texts]
     counts = parser.phrases(codes)
     for i, reference in enumerate(references):
-        known = parser.encode(reference).tobytes()
-        for j, text in enumerate(c.tobytes() for c in codes):
+        known = "".join(map(chr, parser.encode(reference)))
+        for j, text in enumerate("".join(map(chr, c)) for c in codes):
             at = phrases = 0
             while at < len(text):
                 end = at + 1
@@ -163,3 +166,22 @@ def test_page_text_keeps_short_lines_and_text_in_a_form_around_the_page():
     assert page_text.main_text(f"<p>Site</p>{links}{search}{story}{links}") == body
     for whole in (story, f"<article>{story}</article>"):
         assert page_text.main_text(f"<form id=page>{links}{whole}{links}<button>Go</button></form>") == body
+
+
+def test_names_of_elements_do_not_decide_alone():
+    # Made-up pages: class names that sound like other parts of a page, around the article itself.
+    long = "A paragraph that is long enough to be read for quite a while, since it goes on and on."
+    story = f"<p>{long}</p><p>{long}</p>"
+    for name in ("content-with-sidebar", "share-price-report"):
+        assert page_text.main_text(f"<p>Site</p><div class={name}>{story}</div>") .endswith(f"{long}\n{long}")
+    titled = f"<div class=entry><div class=entry-header><h1>Title</h1></div>{story}</div>"
+    assert page_text.main_text(titled) == f"Title\n{long}\n{long}"
+
+
+def test_comments_and_teasers_marked_as_articles_are_left_out():
+    # Made-up page: comments inside the article and cards beside and inside it.
+    long = "A paragraph that is long enough to be read for quite a while, since it goes on and on."
+    comment = f"<article class=comment><p>I read this. {long}</p></article>"
+    card = "<article><h3><a>Other story</a></h3><p>Read it now</p></article>"
+    page = f"{card}<article><h1>Title</h1><p>{long}</p>{card}<p>The end.</p>{comment}</article>{card}"
+    assert page_text.main_text(page) == f"Title\n{long}\nThe end."
