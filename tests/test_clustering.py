@@ -8,6 +8,7 @@ import random
 import pytest
 
 from quarry.operators import clustering as cl
+from quarry.plans.cluster_jobs import quarantined_points
 from quarry.sources.point_files import quarantine_point_lines, read_points
 
 SAMPLE = [(0, 0), (0, 2), (2, 0), (3, 3), (10, 10), (10, 12), (11, 12), (13, 10)]
@@ -122,3 +123,22 @@ def test_point_lines(spark):
     assert ok == {1: [1.5, 2.5], 2: [3.0, 4.0], 5: [10.0, 0.2], 6: [1.0, 2.0, 3.0], 9: [1.0]}
     bad = {r["line_no"] for r in quarantine_point_lines(df).collect()}
     assert bad == {7, 8, 10}
+
+
+def test_cluster_distances_equal_brute_force(spark):
+    """Clusters of several blocks each, some far apart and two that overlap."""
+    rng = random.Random(8)
+    centres = [(0, 0), (1, 1), (40, 0), (0, 90)]
+    points = [(i, [rng.gauss(x, 1) for x in centres[i % 4]], i % 4) for i in range(400)]
+    members = spark.createDataFrame(points, "point_id long, coords array<double>, cluster_id long")
+    found = {(r.cluster_a, r.cluster_b): r.distance for r in cl.cluster_distances(members, 2, block=20).collect()}
+    assert len(found) == 6
+    for (a, b), distance in found.items():
+        closest = min(math.dist(p, q) for _, p, i in points if i == a for _, q, j in points if j == b)
+        assert math.isclose(distance, closest, rel_tol=1e-12)
+
+
+def test_points_that_are_not_finite_are_set_aside(spark):
+    coords = [[1.0, 2.0], [float("nan"), 2.0], [float("inf"), 0.0], [1.0], None, [None, 1.0]]
+    points = spark.createDataFrame([(i, "bands", c) for i, c in enumerate(coords)], "point_id long, dataset string, coords array<double>")
+    assert {r.point_id for r in quarantined_points(points).collect()} == {1, 2, 3, 4, 5}

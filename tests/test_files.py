@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
 from quarry.operators import itemsets as its
+from quarry.plans import factor_jobs, file_jobs
 from quarry.sources import point_files, rating_files, sinks, text
 
 
@@ -78,3 +79,31 @@ def test_pruned_baskets_keep_emptied_ones(spark):
     baskets = spark.createDataFrame([(1, [1, 2]), (2, [2, 3]), (3, [4]), (4, [])], "basket_id long, items array<long>")
     found = {r.basket_id: r["items"] for r in its.prune_baskets(baskets, 0.5).collect()}
     assert found == {1: [2], 2: [2], 3: [], 4: []}
+
+
+def test_programs_run_from_paths(spark, tmp_path):
+    """Files named against the order of their delivery, each rating file with a header of its own."""
+
+    def write(name: str, content: str) -> str:
+        path = tmp_path / name
+        path.write_bytes(content.encode())
+        return str(path)
+
+    baskets = [write("b 2.txt", "1,2,3\n2,1\n"), write("b%1.txt", "1, 2\n\n7")]
+    found = file_jobs.mine_basket_files(spark, baskets, 0.6, f"{tmp_path}/son")
+    assert {tuple(r["items"]): r["support"] for r in found.collect()} == {(1,): 3, (2,): 3, (1, 2): 3}
+    assert [r.line for r in text.read_lines_in_order(spark, f"{tmp_path}/son/itemsets").orderBy("line_no").collect()] == ["1", "2", "(1,2)"]
+
+    # The newest value of the only cell is 4. With one factor, reg 0.01 and a 1 x 1 matrix:
+    # p = 4 / (1 + 0.01), then q = 4 p / (p^2 + 0.01).
+    ratings = [write("z.csv", "1,1,9\n1,1,2\n"), write("a.csv", "row,col,value\n1,1,4\n1,5,3\n")]
+    p = 4 / 1.01
+    q = 4 * p / (p * p + 0.01)
+    trace = factor_jobs.factorize_rating_files(spark, ratings, 1, f"{tmp_path}/als", rank=1, iterations=1).collect()
+    assert [round(r.rmse, 9) for r in trace] == [round(abs(4 - p * q), 9)]
+
+    sample = [write("s.csv", "0,0\r\n0,1\r\n9,9\r\n9,8")]
+    full = [write("f2.csv", "8,8\nnan,1\n"), write("f1.csv", "1,1\n")]
+    file_jobs.cluster_point_files(spark, sample, full, 2, 2, 0.5, f"{tmp_path}/cure")
+    lines = text.read_lines_in_order(spark, f"{tmp_path}/cure/assignments").orderBy("line_no").collect()
+    assert [r.line for r in lines] == ["8.000000,8.000000,1", "1.000000,1.000000,0"]
