@@ -157,6 +157,36 @@ def linkage_cut(points: DataFrame, d: float, dim: int) -> DataFrame:
     ).select("point_id", "cluster_id")
 
 
+@tidy
+def density_clusters(points: DataFrame, r: float, m: int, dim: int) -> DataFrame:
+    """``(point_id, cluster_id, is_core)``: clusters of dense places, without a given number of them.
+
+    A core point has at least ``m`` rows within ``r``, itself included. Core points linked by steps of
+    at most ``r`` form a cluster, numbered from 0 by their smallest point. Other points within ``r`` of
+    a core point join the nearest one's cluster, ties to the smaller point; the rest have none.
+    """
+    points = cut_lineage(points.select("point_id", "coords"))
+    sparse = cut_lineage(isolated_points(points, r, m - 1, dim).select("point_id"))
+    core = cut_lineage(points.join(sparse, "point_id", "left_anti"))
+    clusters = cut_lineage(
+        linkage_cut(core, r, dim).join(core, "point_id").select("point_id", "coords", F.col("cluster_id").cast("int").alias("cluster_id"))
+    )
+    cell = F.array(*_cells(F.col("coords"), F.lit(float(r)), dim))
+    around = points.join(sparse, "point_id").select(
+        "point_id", F.col("coords").alias("_c"), F.explode(F.transform(_offsets(dim), lambda o: F.zip_with(cell, o, lambda c, x: c + x))).alias("cell")
+    )
+    dense = clusters.select("coords", "cluster_id", cell.alias("cell")).distinct()
+    d2 = sq_distance("_c", "coords", dim)
+    nearest = (
+        around.join(dense, "cell")
+        .where(d2 <= float(r) * float(r))
+        .groupBy("point_id")
+        .agg(F.min(F.struct(d2.alias("d2"), "coords", "cluster_id"))["cluster_id"].alias("cluster_id"))
+    )
+    others = sparse.join(nearest, "point_id", "left").select("point_id", "cluster_id", F.lit(False).alias("is_core"))
+    return cut_lineage(clusters.select("point_id", "cluster_id", F.lit(True).alias("is_core")).unionByName(others))
+
+
 def cluster_centroids(members: DataFrame, dim: int) -> DataFrame:
     """``(cluster_id, centroid, size)``: per-coordinate mean and member count."""
     return members.groupBy("cluster_id").agg(

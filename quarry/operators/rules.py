@@ -1,10 +1,12 @@
-"""Association rules from frequent itemsets, and what they suggest for a basket."""
+"""Association rules and item families from frequent itemsets, and what rules suggest for a basket."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import connected_components
+
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
     """``(antecedent, consequent, support, confidence, lift)`` from all frequent ``itemsets`` of a table.
@@ -51,3 +53,20 @@ def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("basket_id", F.col("consequent").alias("item"))
         .agg(F.max("confidence").alias("confidence"))
     )
+
+
+def item_families(itemsets: DataFrame, parts: int) -> DataFrame:
+    """``(item, family)``: items connected by strong pairs; a family is named by its smallest item.
+
+    A pair is strong when at least one in ``parts`` of the baskets with either item hold both.
+    ``itemsets`` is a stored table of ``(items, support)`` with frequent items and pairs.
+    """
+    single = itemsets.where(F.size("items") == 1)
+    pairs = itemsets.where(F.size("items") == 2).select(
+        F.col("items")[0].alias("src"), F.col("items")[1].alias("dst"), F.col("support").alias("_both")
+    )
+    for end in ("src", "dst"):
+        pairs = pairs.join(single.select(F.col("items")[0].alias(end), F.col("support").alias(f"_{end}")), end)
+    strong = pairs.where(F.col("_both") * parts >= F.col("_src") + F.col("_dst") - F.col("_both")).select("src", "dst")
+    linked = strong.select(F.explode(F.array("src", "dst")).alias("id"))
+    return connected_components(linked, strong).select(F.col("id").alias("item"), F.col("component").alias("family"))

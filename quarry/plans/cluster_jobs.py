@@ -144,3 +144,24 @@ def isolated_points_job(
         f"{out_dir}/cleaned"
     )
     return isolated
+
+
+@tidy
+def density_clusters_job(
+    spark: SparkSession, data_dir: str, r: float = 1.0, m: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Clusters of every point set by density, when nobody knows how many there are; noise has no cluster.
+
+    Writes the quarantined rows and the labelled points.
+    """
+    out_dir = out_dir or work_path(spark, "density_clusters")
+    points = read_table(spark, data_dir, "points")
+    quarantined_points(points).write.parquet(f"{out_dir}/quarantine")
+    usable = cut_lineage(usable_points(points).where("usable").select("point_id", "dataset", "coords"))
+    found = None
+    for dataset, dim in DATASET_DIMS.items():
+        own = cl.density_clusters(usable.where(F.col("dataset") == dataset), r, m, dim)
+        own = own.select("point_id", F.lit(dataset).alias("dataset"), "cluster_id", "is_core")
+        found = own if found is None else found.unionByName(own)
+    found.write.parquet(f"{out_dir}/labels")
+    return spark.read.parquet(f"{out_dir}/labels")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import factorization as fz
+from quarry.operators.recommend import prediction_ranks, top_predictions
 from quarry.operators.similarity import similar_columns
 from quarry.sources.rating_files import accept_ratings, file_cells
 from quarry.sources.sinks import write_rmse_trace
@@ -89,15 +90,52 @@ def rmse_trace_job(
 
 
 @tidy
-def holdout_rmse_job(
-    spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5
-) -> DataFrame:
-    """Fit UV on ratings before the cutoff and measure its error on ratings given after it."""
+def top_products_job(spark: SparkSession, data_dir: str, n: int = 10, rank: int = 2, iterations: int = 3) -> DataFrame:
+    """The ``n`` products of highest predicted rating that each user hasn't rated."""
+    cells, n_rows, n_cols = matrix_cells(spark, data_dir)
+    cells = cut_lineage(cells)
+    fit = fz.uv_factorize(cells, n_rows, n_cols, rank, iterations)
+    top = top_predictions(_rated_rows(fit, cells), fit.cols, cells, n, rank)
+    return top.select(F.col("row_id").alias("user_id"), "rank", F.col("col_id").alias("product_id"), "prediction")
+
+
+def _rated_rows(fit: fz.Fit, cells: DataFrame) -> DataFrame:
+    """Factors of the rows with a positive cell; the others have nothing to predict from."""
+    return fit.rows.join(cells.where(F.col("value") > 0).select(F.col("row_id").alias("id")), "id", "left_semi")
+
+
+def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int, int]:
+    """Cells of the ratings before and after the cutoff, and the shape of both."""
     ratings = read_table(spark, data_dir, "ratings")
     n_rows, n_cols = matrix_shape(spark, data_dir)
     before = F.unix_micros("rated_at") < F.lit(HOLDOUT_CUTOFF_MICROS)
     train = fz.rating_matrix(rating_cells(ratings.where(before)), n_rows, n_cols)
     test = fz.rating_matrix(rating_cells(ratings.where(~before)), n_rows, n_cols)
+    return train, test, n_rows, n_cols
+
+
+@tidy
+def heldout_ranks_job(spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5) -> DataFrame:
+    """How high a model of earlier ratings ranks the products that each user rated later.
+
+    Every product that the user hadn't rated by then competes.
+    """
+    train, test, n_rows, n_cols = _train_and_test(spark, data_dir)
+    train = cut_lineage(train)
+    fit = fz.uv_factorize(train, n_rows, n_cols, rank, iterations)
+    known = _rated_rows(fit, train)
+    asked = test.where(F.col("value") > 0).join(known.select(F.col("id").alias("row_id")), "row_id", "left_semi")
+    return prediction_ranks(asked, known, fit.cols, train, rank).select(
+        F.col("row_id").alias("user_id"), F.col("col_id").alias("product_id"), "prediction", "rank", "candidates"
+    )
+
+
+@tidy
+def holdout_rmse_job(
+    spark: SparkSession, data_dir: str, rank: int = 2, iterations: int = 5
+) -> DataFrame:
+    """Fit UV on ratings before the cutoff and measure its error on ratings given after it."""
+    train, test, n_rows, n_cols = _train_and_test(spark, data_dir)
     train_pos = train.where(F.col("value") > 0)
     fit = fz.uv_factorize(train_pos, n_rows, n_cols, rank, iterations)
     err = fz.observed_error(test, fit.rows, fit.cols, rank)

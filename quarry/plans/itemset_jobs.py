@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as its
 from quarry.operators.closed_itemsets import closed_itemsets
-from quarry.operators.rules import association_rules, suggest_items
+from quarry.operators.rules import association_rules, item_families, suggest_items
 from quarry.sources.basket_files import read_id_baskets
 from quarry.sources.purchases import (
     attribute_baskets,
@@ -221,6 +221,21 @@ def basket_suggestions_job(spark: SparkSession, data_dir: str, s: float = DEFAUL
     return spark.read.parquet(out)
 
 
+@tidy
+def product_families_job(spark: SparkSession, data_dir: str, s: float = 0.001, parts: int = 5) -> DataFrame:
+    """Write the families of products that shoppers buy together, each named by its smallest product.
+
+    Two products belong together when one in ``parts`` of the receipts with either has both, and these
+    are frequent at ratio ``s``.
+    """
+    baskets = cut_lineage(_baskets(spark, data_dir))
+    out = work_path(spark, "product_families")
+    item_families(cut_lineage(its.bounded_itemsets(baskets, s, 2)), parts).select(
+        F.col("item").alias("product_id"), F.col("family").alias("family_id")
+    ).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def write_itemsets_job(spark: SparkSession, data_dir: str, s: float = DEFAULT_S) -> DataFrame:
     """Write the frequent product sets as ordered text and read the lines back in order."""
     path = work_path(spark, "itemsets_text")
