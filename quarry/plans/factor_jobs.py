@@ -15,7 +15,7 @@ from quarry.sources.rating_files import accept_ratings, file_cells
 from quarry.sources.sinks import write_rmse_trace
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_delivered_files, read_lines_in_order
-from quarry.session import completed_attempt, tidy, work_path
+from quarry.session import completed_attempt, cut_lineage, tidy, work_path
 
 # Events are ordered by when they were given, then ingested, then by id.
 RATING_ORDER = ["rated_at", "ingested_at", "rating_id"]
