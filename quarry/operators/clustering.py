@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import sq_distance
+from quarry.operators.nearest import nearest_labels
 from quarry.operators.ordering import with_positions
 from quarry.operators.spanning_tree import (
     boxes_above,
@@ -106,6 +107,58 @@ def pairs_within(points: DataFrame, r: float, dim: int) -> DataFrame:
     )
 
 
+def _by_pivot_rings(left: DataFrame, right: DataFrame, r: float, dim: int, pivots: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables keyed by ``(pivot, ring)``, so that rows at most ``r`` apart share exactly one key.
+
+    A right row has one key: its nearest pivot, and the ring of width ``r`` around the pivot in which it
+    lies. By the triangle inequality, a left row within ``r`` of it is at most ``2 * r`` farther from that
+    pivot than from its own nearest one, and lies in the same ring or the next.
+    """
+    width = float(r) or 1.0
+    picks = right.select("coords").distinct().orderBy(F.xxhash64("coords"), "coords").limit(pivots).collect()
+    table = F.array(*[F.array(*[F.lit(float(x)) for x in p.coords]) for p in picks]).cast("array<array<double>>")
+
+    def away(rows: DataFrame) -> DataFrame:
+        """With the distance to every pivot, and the smallest."""
+        placed = rows.withColumn("_away", F.transform(table, lambda p: F.sqrt(sq_distance(F.col("coords"), p, dim))))
+        return placed.withColumn("_least", F.array_min("_away"))
+
+    keyed_right = away(right.select("point_id", "coords")).select(
+        F.col("point_id").alias("right_id"),
+        F.col("coords").alias("right_coords"),
+        (F.array_position("_away", F.col("_least")) - 1).cast("int").alias("pivot"),
+        F.floor(F.col("_least") / width).alias("ring"),
+    )
+    slack = F.col("_d") * 1e-12 + float(r)  # distances are rounded
+    keyed_left = (
+        away(left.select("point_id", "coords"))
+        .select(F.col("point_id").alias("left_id"), F.col("coords").alias("left_coords"), "_least", F.posexplode("_away").alias("pivot", "_d"))
+        .where(F.col("_d") <= F.col("_least") + 2 * slack)
+        .withColumn("ring", F.explode(F.sequence(F.floor((F.col("_d") - slack) / width), F.floor((F.col("_d") + slack) / width))))
+        .drop("_least", "_d")
+    )
+    return keyed_left, keyed_right
+
+
+def pairs_between(left: DataFrame, right: DataFrame, r: float, dim: int, pivots: int = 32) -> DataFrame:
+    """``(left_id, right_id, distance)`` for every row of ``left`` and of ``right`` at most ``r`` apart.
+
+    Made for any number of dimensions, where a grid has too many neighbouring cells.
+    """
+    a, b = _by_pivot_rings(left, right, r, dim, pivots)
+    d2 = sq_distance("left_coords", "right_coords", dim)
+    near = a.join(b, ["pivot", "ring"]).where(d2 <= float(r) * float(r))
+    return near.select("left_id", "right_id", F.sqrt(d2).alias("distance"))
+
+
+def points_apart(left: DataFrame, right: DataFrame, r: float, dim: int, pivots: int = 32) -> DataFrame:
+    """The rows of ``left`` that have no row of ``right`` within ``r``. Their search ends at the first one."""
+    a, b = _by_pivot_rings(left, right, r, dim, pivots)
+    near = sq_distance(a["left_coords"], b["right_coords"], dim) <= float(r) * float(r)
+    met = a.join(b, (a["pivot"] == b["pivot"]) & (a["ring"] == b["ring"]) & near, "left_semi")
+    return left.join(met.select(F.col("left_id").alias("point_id")), "point_id", "left_anti")
+
+
 def isolated_points(points: DataFrame, r: float, m: int, dim: int) -> DataFrame:
     """``(point_id, neighbours)`` for rows with fewer than ``m`` other rows at most ``r`` away.
 
@@ -304,11 +357,14 @@ def shrink_representatives(reps: DataFrame, centroids: DataFrame, alpha: float)
 def assign_to_representatives(points: DataFrame, reps: list[tuple[int, list[float]]], dim: int) -> DataFrame:
     """``(point_id, cluster_id, distance)``: nearest representative, ties to the smaller cluster.
 
-    The representatives number ``k * n`` (parameters, not data), so they are compiled into the
-    expression and the points are labelled where they lie, without a shuffle.
+    The representatives number ``k * n`` (parameters, not data), so every task has them all and the
+    points are labelled where they lie, without a shuffle. A few are compiled into the expression;
+    many are searched through a k-d tree.
     """
     if not reps:
         raise ValueError("no representatives")
+    if len(reps) > 64:
+        return nearest_labels(points, reps, dim)
     table = F.array(
         *[F.struct(F.lit(int(cid)).alias("cid"), F.array(*[F.lit(float(v)) for v in p]).alias("p")) for cid, p in reps]
     )

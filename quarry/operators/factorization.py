@@ -24,8 +24,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.wide_factors import coordinate_rows, gram_matrix, ridge_rows
 from quarry.session import cut_lineage, tidy
 
+WIDE = 12  # ranks from here on are summed in arrays instead of one column for each sum
 ROW, COL, VALUE = "row_id", "col_id", "value"
 
 
@@ -87,6 +89,8 @@ def dense_factors(factors: DataFrame, n_ids: int, rank: int) -> DataFrame:
 
 def _gram(factors: DataFrame, rank: int) -> np.ndarray:
     """``sum_j q_j q_j^T`` over a factor table, as a rank x rank array on the driver."""
+    if rank >= WIDE:
+        return gram_matrix(factors, rank)
     sums = [
         F.sum(F.col("features")[f] * F.col("features")[g]).alias(f"g{f}_{g}")
         for f in range(rank)
@@ -120,6 +124,8 @@ def ridge_step(
     needs only its sparse right-hand side. Rows without cells get zero vectors (omitted).
     """
     a = _gram(fixed, rank) + reg * n_fixed * np.eye(rank)
+    if rank >= WIDE:
+        return ridge_rows(cells, fixed, a)
     inv = np.linalg.inv(a)
     rhs = _right_hand_sides(cells, fixed, rank)
     features = F.array(
@@ -266,6 +272,8 @@ def coordinate_step(cells: DataFrame, current: DataFrame | None, fixed: DataFram
     denominator gives 0. ``current`` holds the rows' vectors before the sweep (``None`` means
     all ones). Rows without cells are omitted: their vectors are zero.
     """
+    if rank >= WIDE:
+        return coordinate_rows(cells, current, fixed, rank)
     q = fixed.select(F.col("id").alias(COL), "features")
     sums = [F.sum(F.col(VALUE) * F.col("features")[f]).alias(f"b{f}") for f in range(rank)]
     sums += [

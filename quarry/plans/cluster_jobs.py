@@ -165,3 +165,18 @@ def density_clusters_job(
         found = own if found is None else found.unionByName(own)
     found.write.parquet(f"{out_dir}/labels")
     return spark.read.parquet(f"{out_dir}/labels")
+
+
+def sample_gaps_job(spark: SparkSession, data_dir: str, r: float = 1.0) -> DataFrame:
+    """``(point_id, dataset, coords)`` of the points without any sample point of their set within ``r``.
+
+    Clustering sees only the sample, so a cluster that lies in such a gap goes unnoticed. Many points
+    here mean that the sample should be larger.
+    """
+    usable = usable_points(read_table(spark, data_dir, "points")).where("usable")
+    found = None
+    for dataset, dim in DATASET_DIMS.items():
+        own = usable.where(F.col("dataset") == dataset).select("point_id", "dataset", "coords", "in_sample")
+        apart = cl.points_apart(own.where("not in_sample"), own.where("in_sample"), r, dim).drop("in_sample")
+        found = apart if found is None else found.unionByName(apart)
+    return found
