@@ -120,7 +120,9 @@ def _by_pivot_rings(left: DataFrame, right: DataFrame, r: float, dim: int, pivot
 
     def away(rows: DataFrame) -> DataFrame:
         """With the distance to every pivot, and the smallest."""
-        placed = rows.withColumn("_away", F.transform(table, lambda p: F.sqrt(sq_distance(F.col("coords"), p, dim))))
+        # Spark may try this on rows that an earlier filter of ``rows`` drops, whose arrays can be shorter.
+        at = F.array(*[F.get("coords", F.lit(i)) for i in range(dim)])
+        placed = rows.withColumn("_away", F.transform(table, lambda p: F.sqrt(sq_distance(at, p, dim))))
         return placed.withColumn("_least", F.array_min("_away"))
 
     keyed_right = away(right.select("point_id", "coords")).select(

@@ -65,7 +65,7 @@ def test_nothing_is_near_an_empty_table(spark):
 def test_gaps_in_the_sample(spark, tmp_path):
     at = datetime(2026, 1, 1, tzinfo=timezone.utc)
     places = [(1, "bands", [0.0, 0.0], True), (2, "bands", [0.5, 0.0], False), (3, "bands", [9.0, 0.0], False)]
-    places += [(4, "rings", [0.0, 0.0], False), (5, "rings", None, False), (6, "blobs3d", [1.0, 1.0, 1.0], True)]
+    places += [(4, "rings", [0.0, 0.0], False), (5, "rings", None, False), (6, "blobs3d", [1.0, 1.0, 1.0], True), (7, "blobs3d", [1.0, 1.0, 1.5], False)]
     rows = [(*p, at) for p in places]
     spark.createDataFrame(rows, "point_id long, dataset string, coords array<double>, in_sample boolean, seen_at timestamp").write.parquet(f"{tmp_path}/points.parquet")
     assert {r.point_id for r in sample_gaps_job(spark, str(tmp_path)).collect()} == {3, 4}
