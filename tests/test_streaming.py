@@ -69,6 +69,14 @@ def test_pair_counts_stream_resumes_and_matches_batch(spark):
     assert as_set(got, "items", "support") == as_set(want, "items", "support")
 
 
+def test_pair_counts_stream_stores_products_not_pairs(spark):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # One long made-up receipt in two batches.
+    write_batches(spark, src, [[line(i, 1, i) for i in range(start, start + 20)] for start in (0, 20)])
+    assert receipts.pair_counts_stream(stream_of(spark, src), out).count() == 40 * 39 // 2
+    assert receipts.receipt_products(spark, out).count() == 40
+
+
 def test_frequent_items_stream_matches_batch(spark):
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     write_batches(spark, src, BATCHES)
