@@ -49,8 +49,10 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put all documents in an order that interleaves their sources by target weight."""
-    return mixing.mix_sources(docs).orderBy("mix_slot", "mix_offset").select(*docs.columns)
+    """Put all documents in an order that interleaves the languages of every source by target weight."""
+    kind = F.to_json(F.struct("source", "lang")).alias("source")
+    mixed = mixing.mix_sources(docs.select(F.struct("*").alias("_row"), "doc_id", "text", kind))
+    return mixed.orderBy("mix_slot", "mix_offset").select("_row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

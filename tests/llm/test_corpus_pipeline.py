@@ -48,6 +48,19 @@ def test_sequences_follow_the_mixed_order(spark, tmp_path):
         assert [r.doc_id for r in packed if r.offset == 0] == [i + 200 * k for i in range(200) for k in (0, 1)]
 
 
+def test_languages_found_decide_the_mixed_order(spark, tmp_path):
+    # Made-up texts of one source: the second half lacks its language, which the words tell.
+    words = {"en": "the house and the garden ", "de": "der Hund und die Katze "}
+    rows = [(i, words[lang] * 800, lang if i % 100 < 50 else None, "web") for i, lang in enumerate(["en"] * 100 + ["de"] * 100)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/docs")
+    stages = dict(corpus_pipeline.STAGES)
+    stages["language"](spark, spark.read.parquet(f"{tmp_path}/docs"), "").write.parquet(f"{tmp_path}/known")
+    mixed = stages["mixing"](spark, spark.read.parquet(f"{tmp_path}/known"), "").collect()
+    assert len(mixed) == 200
+    for start in range(0, 200, 20):
+        assert 5 <= sum(row.doc_id < 100 for row in mixed[start : start + 20]) <= 15
+
+
 def test_documents_stay_when_none_has_a_language(spark):
     rows = [(1, "plain words", None), (2, "漢字", None), (3, "12 !", None), (4, "", None), (5, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
