@@ -36,6 +36,17 @@ def test_only_tables_that_the_result_reads_stay(spark):
     assert sorted(r.id for r in result.collect()) == [4, 6, 8]
 
 
+def test_storing_a_table_takes_one_job(spark):
+    table = spark.range(5).select("id", F.array("id").alias("ids"))
+    spark.sparkContext.setJobGroup("store", "store a table")
+    try:
+        stored = cut_lineage(table)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("store")) == 1
+    assert sorted(map(tuple, stored.collect())) == [(i, [i]) for i in range(5)]
+
+
 def test_loops_leave_one_table(spark):
     before = folders(spark)
     chain = spark.range(30).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
