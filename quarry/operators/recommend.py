@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import dot
 from quarry.operators.factorization import COL, ROW, predict_cells
+from quarry.operators.nearest import Node, place_tree
 from quarry.operators.spanning_tree import boxes_above, tile_points, tree_height
 from quarry.session import cut_lineage, tidy
 
@@ -115,15 +115,43 @@ def top_predictions(rows: DataFrame, cols: DataFrame, taken: DataFrame, n: int,
     return cut_lineage(top.select(ROW, "rank", COL, "prediction"))
 
 
+def higher_counts(vectors: np.ndarray, predictions: np.ndarray, tree: Node) -> np.ndarray:
+    """For each of ``vectors``, how many factors in ``tree`` predict more than its own of ``predictions``."""
+    found = np.zeros(len(vectors), np.int64)
+    axes = range(vectors.shape[1])
+
+    def extreme(pick, rows: np.ndarray, node: Node) -> np.ndarray:
+        return reduce(np.add, [pick(vectors[rows, i] * node.low[i], vectors[rows, i] * node.high[i]) for i in axes])
+
+    open_nodes = [(tree, np.arange(len(vectors)))]
+    while open_nodes:
+        node, rows = open_nodes.pop()
+        rows = rows[extreme(np.maximum, rows, node) > predictions[rows]]
+        above = extreme(np.minimum, rows, node) > predictions[rows]
+        found[rows[above]] += node.size
+        rows = rows[~above]
+        if not len(rows):
+            continue
+        if node.places is None:
+            open_nodes += [(node.below, rows), (node.above, rows)]
+        else:
+            scores = reduce(np.add, [np.multiply.outer(vectors[rows, i], node.places[:, i]) for i in axes])
+            found[rows] += (scores > predictions[rows, None]).sum(axis=1)
+    return found
+
+
 @tidy
-def prediction_ranks(asked: DataFrame, rows: DataFrame, cols: DataFrame, taken: DataFrame, rank: int, block: int = 1024) -> DataFrame:
+def prediction_ranks(
+    asked: DataFrame, rows: DataFrame, cols: DataFrame, taken: DataFrame, rank: int, block: int = 1 << 16, together: int = 1 << 16
+) -> DataFrame:
     """``(row_id, col_id, prediction, rank, candidates)`` for every pair of ``asked`` that isn't ``taken``.
 
     A row's candidates are all columns of ``cols`` that ``taken`` doesn't list for it. ``rank`` is 1
     plus the number of candidates with a higher prediction. Pairs are distinct in both tables.
 
     Each asked pair goes down the tree of columns. Boxes wholly above or below its prediction are
-    counted or dropped as one.
+    counted or dropped as one. Spark jobs do so down to large blocks of columns. Inside a block, tasks
+    go on with about ``together`` pairs each, so that the boxes a pair meets there are never stored.
     """
     pairs = asked.select(ROW, COL).join(taken.select(ROW, COL), [ROW, COL], "left_anti")
     scored = cut_lineage(predict_cells(pairs, rows, cols, rank))
@@ -143,11 +171,25 @@ def prediction_ranks(asked: DataFrame, rows: DataFrame, cols: DataFrame, taken:
         unsettled = tried.where(F.col("least") <= F.col("prediction")).select(
             ROW, COL, "prediction", "p", F.col("place").alias("up")
         )
-    # A block holds a bounded number of vectors, so they fit a single value.
-    blocks = offered.groupBy(F.col("place").alias("up")).agg(F.collect_list("coords").alias("block"))
-    higher = F.size(F.filter("block", lambda q: dot(F.col("p"), q, rank) > F.col("prediction")))
-    above = above.unionByName(unsettled.join(blocks, "up").select(ROW, COL, higher.cast("long").alias("above")))
-    above = above.groupBy(ROW, COL).agg(F.sum("above").alias("above"))
+
+    def count(asking: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+        p, q = (np.array(side.tolist(), float).reshape(-1, rank) for side in (asking["p"], offers["coords"]))
+        found = higher_counts(p, asking["prediction"].to_numpy(), place_tree(q, offers[COL].to_numpy())) if len(p) else []
+        return asking[[ROW, COL]].assign(above=found)
+
+    parts = unsettled.groupBy("up").agg(F.ceil(F.count(F.lit(1)) / together).alias("parts"))
+    asking = unsettled.join(parts, "up").withColumn("part", F.pmod(F.xxhash64(ROW, COL), "parts")).drop("parts")
+    offers = offered.select(F.col("place").alias("up"), COL, "coords").join(parts, "up")
+    offers = offers.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    keys = ["up", "part"]
+    # Few bytes make much work here, so the number of tasks follows the parts.
+    tasks = max(1, int(parts.agg(F.sum("parts")).first()[0] or 0))
+    counted = (
+        asking.repartition(tasks, *keys).groupBy(*keys)
+        .cogroup(offers.repartition(tasks, *keys).groupBy(*keys))
+        .applyInPandas(count, f"{ROW} long, {COL} long, above long")
+    )
+    above = above.unionByName(counted).groupBy(ROW, COL).agg(F.sum("above").alias("above"))
 
     # Taken columns were counted too. A row has at most one of each, so sorting its own is bounded by the columns.
     known = predict_cells(taken.select(ROW, COL), rows, cols, rank).withColumn("known", F.lit(1))

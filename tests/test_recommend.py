@@ -5,9 +5,13 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from quarry.operators import recommend
 from quarry.operators.recommend import prediction_ranks, top_predictions
+from quarry.session import cut_lineage
 
 
 def predict(p, q):
@@ -53,6 +57,30 @@ def test_prediction_ranks(model, spark):
         assert (r.prediction, r.rank, r.candidates) == (own, 1 + sum(x > own for x in free), len(free))
 
 
+def test_ranks_among_many_columns(spark, monkeypatch):
+    """An asked pair is stored for few boxes only, however many columns it is compared with."""
+    rng = np.random.default_rng(5)
+    cols, rows = rng.normal(size=(100_000, 2)), rng.normal(size=(20, 2))
+    tables = [
+        spark.createDataFrame(pd.DataFrame({"id": np.arange(1, len(side) + 1), "features": side.tolist()})) for side in (cols, rows)
+    ]
+    asked = spark.range(1, 21).selectExpr("id as row_id", "explode(sequence(id, 100000, 9999)) as col_id")
+    stored = []
+
+    def count_stored(table):
+        stored.append((table.columns, kept := cut_lineage(table)))
+        return kept
+
+    monkeypatch.setattr(recommend, "cut_lineage", count_stored)
+    untidy = prediction_ranks.__wrapped__
+    found = untidy(asked, tables[1], tables[0], asked.limit(0), 2, together=30).collect()
+    for r in found:
+        scores = rows[r.row_id - 1, 0] * cols[:, 0] + rows[r.row_id - 1, 1] * cols[:, 1]
+        assert (r.rank, r.candidates) == (1 + (scores > r.prediction).sum(), len(cols))
+    assert len(found) == asked.count()
+    assert max(table.count() for columns, table in stored if "least" in columns) <= 4 * len(found)
+
+
 def test_nothing_to_predict(spark, model):
     rank, _, _, _, row_table, col_table, taken_table = model
     none = row_table.limit(0)
