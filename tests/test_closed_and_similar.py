@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from quarry.operators import similarity
 from quarry.operators.closed_itemsets import closed_itemsets
 from quarry.operators.similarity import similar_columns
+from quarry.session import cut_lineage
 
 
 def closed_by_hand(baskets: list[set[int]], s: float) -> dict[tuple[int, ...], int]:
@@ -58,3 +60,20 @@ def test_similar_columns_with_a_row_that_has_every_column(spark):
             assert r.similar_id == others[r["rank"] - 1][1]
             assert r.similarity == pytest.approx(cosine[r.col_id, r.similar_id])
     assert similar_columns(cells.limit(0), 5).count() == 0
+
+
+def test_pairs_of_a_long_row_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def count_stored(table):
+        stored.append(kept := cut_lineage(table))
+        return kept
+
+    monkeypatch.setattr(similarity, "cut_lineage", count_stored)
+    cells = spark.range(1, 301).selectExpr("7L as row_id", "id as col_id", "cast(id as double) as value")
+    found = similar_columns.__wrapped__(cells, 2, 64).collect()
+    firsts = {1: [2, 3], 2: [1, 3]}
+    assert {(r.col_id, r["rank"], r.similar_id) for r in found} == {
+        (i, at, other) for i in range(1, 301) for at, other in enumerate(firsts.get(i, [1, 2]), 1)
+    }
+    assert max(table.count() for table in stored) <= 2 * 300
