category_itemsets: mine equal baskets once, with their number

Symptom: category_itemsets spent most of its CPU time growing the same sets over and over, as receipts with the same categories were mined one by one.
Evidence: Of 379,990 category baskets in the large input only 4,094 differ, yet the levels stored and read up to 3.8 million occurrences each; the query read 29,250,336 rows in all.
Fix: After pruning, level-wise mining merges equal baskets of a group into one row with their number, and supports are sums of these numbers.
Effect: at 1 GB of input CPU 1046 -> 254 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.14 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4898 -> 590 s, shuffle 2.73 -> 2.73 GB, spill 1.36 -> 1.36 GB, read 3.15 -> 0.85 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 615 -> 266 s, shuffle 0.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.14 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,8 @@ contain all of its items.
 
 Mining is level-wise:
 
-* level 1 counts single items and prunes every basket to its frequent items;
+* level 1 counts single items and prunes every basket to its frequent items. Baskets that are then
+  the same go on as one, with their number;
 * level k grows each frequent (k-1)-set found in a basket by every later item of that basket. The
   later items travel with the set, so this takes no join. Sets with an infrequent (k-1)-subset are
   dropped (Apriori candidates, a semi-join), the others counted with a partial-then-final
@@ -35,6 +36,7 @@ BASKET = "basket_id"
 ITEM = "item"
 ITEMS = "items"
 SUPPORT = "support"
+TIMES = "_times"
 
 
 def explode_baskets(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -145,6 +147,11 @@ def _empty_itemsets(spark: SparkSession, group_fields, item_type) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def merge_equal_baskets(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Every different array of items once (per group), with the number of baskets that have it as ``_times``."""
+    return baskets.groupBy(*group_cols, ITEMS).agg(F.count(F.lit(1)).alias(TIMES))
+
+
 @tidy
 def mine_levelwise(
     baskets: DataFrame,
@@ -171,16 +178,16 @@ def mine_levelwise(
     pruned = (
         e.join(level.select(*g, F.col(ITEMS)[0].alias(ITEM)), [*g, ITEM], "left_semi")
         .groupBy(*g, BASKET)
-        .agg(F.collect_list(ITEM).alias(ITEMS))
+        .agg(F.sort_array(F.collect_list(ITEM)).alias(ITEMS))
         .where(F.size(ITEMS) > 1)
     )
-    occurrences = _singles(cut_lineage(pruned), g)
+    occurrences = _singles(cut_lineage(merge_equal_baskets(pruned, g)), [*g, TIMES])
     k = 2
     while max_size is None or k <= max_size:
-        grown = _grown(occurrences, g)
+        grown = _grown(occurrences, [*g, TIMES])
         if k >= 3:
             grown = grown.join(cut_lineage(candidates_from(level, k, g)), [*g, ITEMS], "left_semi")
-        level = cut_lineage(_keep_frequent(_count_sets(grown, g), threshold, g))
+        level = cut_lineage(_keep_frequent(grown.groupBy(*g, ITEMS).agg(F.sum(TIMES).alias(SUPPORT)), threshold, g))
         if level.isEmpty():
             break
         levels.append(level)

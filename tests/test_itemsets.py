@@ -149,6 +149,23 @@ def test_support_of_any_given_sets(spark):
     assert as_dict(its.candidate_support(baskets_df(spark, [[1, 2]] * 2), candidates.limit(0))) == {}
 
 
+def test_equal_baskets_are_mined_once_and_counted_in_full(spark):
+    baskets = [["a", "b", "c"]] * 5 + [["a", "b"]] * 3 + [["c"], [], ["b", "c", "rare"]]
+    frame = baskets_df(spark, baskets, "string")
+    merged = its.merge_equal_baskets(frame).collect()
+    assert {tuple(r["items"]): r["_times"] for r in merged} == {
+        ("a", "b", "c"): 5, ("a", "b"): 3, ("c",): 1, (): 1, ("b", "c", "rare"): 1
+    }
+    assert as_dict(its.frequent_itemsets(frame, 0.2)) == brute_force(baskets, 0.2)
+
+
+def test_odd_baskets_are_mined_per_group(spark):
+    rows = [("x", 1, [2, 1]), ("x", 2, [1, 2]), ("x", 3, [1, None, 2]), (None, 4, [1, 2]), ("y", None, [1, 2]), ("y", 5, None)]
+    frame = spark.createDataFrame(rows, "shop string, basket_id bigint, items array<bigint>")
+    found = its.frequent_itemsets(frame, 1.0, group_cols=["shop"]).where("size = 2").collect()
+    assert [(r["shop"], r["items"], r["support"]) for r in found] == [("x", [1, 2], 3)]
+
+
 def test_sample_that_misses_a_set_is_followed_by_full_mining(spark):
     rng = random.Random(2)
     baskets = [rng.sample(range(1, 9), rng.randint(1, 5)) for _ in range(300)]
